@@ -1,0 +1,21 @@
+"""Join helpers that only broadcast a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a per-workbook table may have to be broadcast.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (``limit(max_rows + 1)``), so it reads no
+    more than needed. Beyond the bound the plain DataFrame is returned and
+    Catalyst/AQE choose a shuffled join, converting to a broadcast at run
+    time only if the measured size allows it.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
