@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsheet.functions.objects import object_path
+from labsheet.operators.objects import description_column
 from labsheet.operators.lookups import parent_issue, registry_flags
 from labsheet.operators.records import Landing
 from labsheet.session import cut_lineage
@@ -33,7 +34,10 @@ from labsheet.spec import PARENT_ROLES
 # Upper bound on fixpoint rounds; each round resolves at least one more probe.
 MAX_ROUNDS = 10_000
 
-NARROW = ("file_id", "source_file", "sheet_row", "landed_at", "collection", "code", "resin_id", "substrate_id")
+NARROW = (
+    "file_id", "source_file", "sheet_row", "landed_at", "collection", "property_keys", "code", "name",
+    "resin_id", "substrate_id", "print_date", "responsible_person",
+)
 
 ISSUE_STATUS = {
     "resin_empty": "skipped",
@@ -89,7 +93,9 @@ class Classification:
     @cached_property
     def flags(self) -> DataFrame:
         """Narrow jobs with registry lookups, parent states and position (checkpointed: reused many times)."""
-        narrow = self.landing.jobs.select(*NARROW).withColumn("pos", position())
+        narrow = self.landing.jobs.select(
+            *NARROW, description_column(self.landing.spec).alias("description")
+        ).withColumn("pos", position())
         return cut_lineage(registry_flags(narrow, self.registry))
 
     def _probes(self, jobs: DataFrame) -> DataFrame:
