@@ -49,28 +49,29 @@ def render_number(c) -> Column:
 
     Spark's own cast gives the shortest round-trip digits but may use
     exponent form (``1.0E7``) and always keeps ``.0``; both are rewritten
-    with string functions so the work stays in generated code.
+    with plain string functions (no regular expressions) so the common case
+    costs one cast and one suffix test inside generated code.
     """
     s = _col(c).cast("string")
-    neg = s.startswith("-")
-    mant = F.regexp_replace(F.substring_index(s, "E", 1), "^-", "")
-    exp = F.substring_index(s, "E", -1).cast("int")
-    # Mantissa is d.ddd: drop the point and trailing zeros (keep one digit).
-    digits = F.regexp_replace(F.regexp_replace(mant, "\\.", ""), "(?<=.)0+$", "")
+    # Exponent form d.dddE[-]x: unsigned digits without the point and trailing zeros.
+    body = F.when(s.startswith("-"), F.substring(s, 2, 64)).otherwise(s)
+    digits = F.rtrim(F.replace(F.substring_index(body, "E", 1), F.lit("."), F.lit("")), F.lit("0"))
+    exp = F.substring_index(body, "E", -1).cast("int")
     n = F.length(digits)
-    positive_exp = F.when(
-        n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))
-    ).otherwise(F.concat(F.substring(digits, 1, exp + 1), F.lit("."), F.substring(digits, exp + 2, 1 << 20)))
+    positive_exp = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."), F.substring(digits, exp + 2, F.lit(64)))
+    )
     negative_exp = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    expanded = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")),
-                        F.when(exp >= 0, positive_exp).otherwise(negative_exp))
-    plain = F.regexp_replace(s, "\\.0$", "")
+    expanded = F.concat(
+        F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")),
+        F.when(exp >= 0, positive_exp).otherwise(negative_exp),
+    )
+    plain = F.when(s.endswith(".0"), F.substring(s, F.lit(1), F.length(s) - 2)).otherwise(s)
     return (
-        F.when(s.isNull(), F.lit(None).cast("string"))
+        F.when(s.contains("E"), expanded)
         .when(s == "NaN", F.lit("nan"))
         .when(s == "Infinity", F.lit("inf"))
         .when(s == "-Infinity", F.lit("-inf"))
-        .when(s.contains("E"), expanded)
         .otherwise(plain)
     )
 

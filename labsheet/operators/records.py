@@ -23,6 +23,7 @@ from labsheet.functions.cells import clean_cell
 from labsheet.sources import workbooks as wbk
 from labsheet.sources.joins import broadcast_if_bounded
 from labsheet.sources.tables import LabTables
+from labsheet.session import cut_lineage
 from labsheet.spec import JOB_FIELDS, ImportSpec, load_spec
 
 POSITION = ("source_file", "sheet_row")
@@ -84,7 +85,8 @@ class Landing:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return wbk.header_cells(self.cells)
+        """Header cells, one row per workbook column (checkpointed: small, and read by several plans)."""
+        return cut_lineage(wbk.header_cells(self.cells))
 
     @cached_property
     def header_check(self) -> DataFrame:

@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from labsheet.functions.cells import clean_cell, strip_ws
 from labsheet.operators.records import Landing
@@ -19,7 +20,7 @@ from labsheet.operators.records import Landing
 LONG = "bigint"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """NFKC normal form (Spark SQL has no Unicode normalisation function); used on distinct header texts only."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t))
