@@ -21,8 +21,8 @@ from labsheet.operators.objects import (
 from labsheet.operators.outcomes import Classification
 from labsheet.operators.records import POSITION, Landing, load_counts as workbook_load_counts
 from labsheet.functions import objects as objfn
-from labsheet.plans import importer
-from labsheet.session import new_run_dir
+from labsheet.plans import importer, publish
+from labsheet.session import new_run_dir, ship_package
 from labsheet.sources.tables import load_tables
 from labsheet.spec import JOB_FIELDS
 
@@ -107,6 +107,7 @@ def load_counts(spark, folder) -> DataFrame:
 
 
 def unknown_headers(spark, folder) -> DataFrame:
+    ship_package(spark)
     return reports.unknown_headers(_landing(spark, folder))
 
 
@@ -357,3 +358,17 @@ def reimport_jobs(spark, folder) -> DataFrame:
 
 def dry_run_import(spark, folder) -> DataFrame:
     return importer.dry_run(_landing(spark, folder))
+
+
+def publish_objects(spark, folder) -> DataFrame:
+    """Send the created objects to a registry service (here a shared-folder stand-in); one row per candidate.
+
+    The client calls run once: the result is written under a fresh run folder
+    and read back, so later actions on it do not call the service again.
+    """
+    ship_package(spark)
+    c = _classified(spark, folder)
+    run = new_run_dir(spark, "publish")
+    published = publish.publish_objects(c, publish.FolderRegistry(f"{run}/service"))
+    published.write.mode("errorifexists").parquet(f"{run}/published")
+    return spark.read.parquet(f"{run}/published")
