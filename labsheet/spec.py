@@ -66,11 +66,14 @@ class ImportSpec:
         raise KeyError(field)
 
     def sections(self) -> list[list[FieldSpec]]:
-        """Described fields grouped by section, each ordered by line."""
+        """Described fields grouped by section, each ordered by line; a field without a line comes last.
+
+        Equal lines keep the column_spec order (``sorted`` is stable).
+        """
         described = [f for f in self.fields if f.section is not None]
         out = []
         for s in sorted({f.section for f in described}):
-            out.append(sorted((f for f in described if f.section == s), key=lambda f: f.line or 0))
+            out.append(sorted((f for f in described if f.section == s), key=lambda f: (f.line is None, f.line or 0)))
         return out
 
     def mapping_frame(self, spark) -> DataFrame:
