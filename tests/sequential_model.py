@@ -144,6 +144,8 @@ class Model:
         by_code = set(zip(reg["collection"], reg["code"]))
         order = sorted(self.parsed, key=lambda k: (self.workbooks[k[0]]["landed_at"], self.workbooks[k[0]]["source_file"], k[1]))
         created, created_paths, out = set(), set(), {}
+        self.order = order
+        self.creators = {}
         for key in order:
             j = self.parsed[key]
             coll = self.workbooks[key[0]]["collection"]
@@ -170,8 +172,12 @@ class Model:
                 continue
             created.add((coll, code))
             created_paths.add(coll + "/" + code)
+            self.creators[(coll, code)] = key
             out[key] = ("created", "ok")
         return out
 
     def source(self, fid):
         return self.workbooks[fid]["source_file"]
+
+    def collection(self, fid):
+        return self.workbooks[fid]["collection"]
