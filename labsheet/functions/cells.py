@@ -39,6 +39,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(s: str) -> str:
+    """A Spark SQL string literal for ``s``; every character other than ASCII letters and digits is a ``\\uXXXX`` escape."""
+    return "'" + "".join(ch if ch.isascii() and ch.isalnum() else "\\u%04x" % ord(ch) for ch in s) + "'"
+
+
+def text_set(values) -> Column:
+    """A literal array of texts, built as one parsed expression.
+
+    ``Column.isin`` creates every literal with its own JVM call; with 25
+    fields and 19 tokens that is thousands of calls per plan. The array is
+    constant-folded by the optimizer, so rows see the same literal either way.
+    """
+    return F.expr("array(" + ", ".join(_sql_text(v) for v in values) + ")")
+
+
 def strip_ws(c) -> Column:
     """Strip the 29 Python whitespace characters from both ends."""
     return F.btrim(_col(c), F.lit(WHITESPACE))
@@ -93,7 +108,7 @@ def render_cell(kind="kind", text_value="text_value", num_value="num_value",
 def null_reader_tokens(c) -> Column:
     """Null a text that exactly equals one of the reader's missing-value tokens."""
     c = _col(c)
-    return F.when(~c.isin(*NA_TOKENS), c)
+    return F.when(~F.array_contains(text_set(NA_TOKENS), c), c)
 
 
 def clean_cell(c) -> Column:
@@ -103,13 +118,13 @@ def clean_cell(c) -> Column:
     treats signed NaN as empty).
     """
     t = strip_ws(null_reader_tokens(c))
-    return F.when(~F.lower(t).isin(*CLEAN_SENTINELS), t)
+    return F.when(~F.array_contains(text_set(CLEAN_SENTINELS), F.lower(t)), t)
 
 
 def is_empty(c) -> Column:
     """True for null, blank, NaN-like text (``nan``, ``+nan``, ``-nan``) or ``none``/``n/a``."""
     c = _col(c)
-    return c.isNull() | F.lower(strip_ws(c)).isin(*EMPTY_SENTINELS)
+    return c.isNull() | F.array_contains(text_set(EMPTY_SENTINELS), F.lower(strip_ws(c)))
 
 
 def is_valid_code(c) -> Column:
