@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Generated methods above 8000 bytes of bytecode are never JIT-compiled by
     # the JVM; with this limit Spark splits such stages (25 cleaned fields in
     # one projection) into smaller compiled methods instead of leaving them
