@@ -131,12 +131,13 @@ def search_shards(texts: DataFrame, segments: DataFrame, rules: PassageRules) ->
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, own in rows:
-            words = _bytes(text).split()
-            for s in own:
+            words = _bytes(text).split() if own else []
+            for s in own or []:
                 part = b" ".join(words[s["first"]:s["first"] + s["windows"] + rules.window - 1])
                 yield s["anchor"], s["segment"], doc_id, s["windows"], part, s["alone"]
 
-    pieces = map_rows(texts.join(by_doc, "doc_id").select("doc_id", "text", "segments"), cut,
+    # A left join, so that the documents are shuffled as they are for the last step, and only once for both.
+    pieces = map_rows(texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "segments"), cut,
                       "anchor long, segment long, owner long, windows int, words binary, alone boolean",
                       lambda row: len(row[4]))
     # Windows that were cut apart are each alone with their text, so any shard can take them.
@@ -169,16 +170,18 @@ def search_shards(texts: DataFrame, segments: DataFrame, rules: PassageRules) ->
 
 def repeated_starts(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """``(doc_id, marks)``: where windows start that also stand in a document with a smaller id."""
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    segments = cut_lineage(all_segments(texts, rules))
+    texts = docs.select("doc_id", "text")
+    segments = cut_lineage(all_segments(texts.where("doc_id is not null"), rules))
     shared = segments.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
         F.sum(F.col("windows") + rules.window).alias("size")).where("low < high").select(
         "anchor", (F.col("size") > rules.index_words).alias("large"))
     kept = cut_lineage(segments.join(shared, "anchor"))
-    single = _single_windows(texts, kept.where("large"), rules)
-    kept = cut_lineage(kept.where("not large").withColumnRenamed("large", "alone").unionByName(
-        single.withColumn("alone", F.lit(True))))
+    large = kept.where("large")
+    kept = kept.withColumnRenamed("large", "alone")
+    if not large.isEmpty():
+        single = _single_windows(texts, large, rules).withColumn("alone", F.lit(True))
+        kept = cut_lineage(kept.where("not alone").unionByName(single))
     earlier = F.transform("earliest", lambda e: e < F.col("doc_id"))
     return (kept.join(search_shards(texts, kept, rules), ["anchor", "segment"])
             .select("doc_id", "first", earlier.alias("earlier")).where(F.exists("earlier", lambda e: e))
