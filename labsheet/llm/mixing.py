@@ -25,6 +25,7 @@ from labsheet.session import cut_lineage
 from labsheet.sources.tables import read_table
 
 BANDS = 1 << 14
+COPY = "number of the copy"
 
 
 @dataclass(frozen=True)
@@ -77,14 +78,15 @@ def _odds(p: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes each document.
+    """``(doc_id, source, size, source_size, target, copies)``; the mix takes each document ``copies`` times.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``size``. A null source is a
+    ``docs`` needs ``doc_id``, ``source`` and ``size``; other columns are ignored. A null source is a
     source of its own; a document without words can be taken but adds nothing.
     The draw depends on the id and the seed alone, so reruns agree. Repeated
     ids draw the same number and are told apart arbitrarily. An empty table
     gives an empty mix.
     """
+    docs = docs.select("doc_id", "source", "size")
     targets = source_targets(docs, plan)
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     targets = targets.withColumn("certain", F.floor(copies + 1e-12)).withColumn(
@@ -134,5 +136,7 @@ def mixed_corpus(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
     narrow = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     copies = mix_sources(narrow, plan).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "__id"), F.col("doc_id").eqNullSafe(F.col("__id")))
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = copies.select(F.col("doc_id").alias("taken_id"), "copies")
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
+    repeats = F.explode(F.sequence(F.lit(1), copies["copies"]))
+    return taken.select(*[docs[c] for c in docs.columns], repeats.alias(COPY)).drop(COPY)

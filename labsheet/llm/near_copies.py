@@ -241,5 +241,5 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, rules: CopyRules = CopyRules()) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    dropped = group_near_copies(docs, rules).where("not kept").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    dropped = group_near_copies(docs, rules).where("not kept").select(F.col("doc_id").alias("dropped"))
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")

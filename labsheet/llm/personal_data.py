@@ -168,19 +168,19 @@ def find_personal_data(docs: DataFrame, limits: DisclosureLimits = DisclosureLim
     handled on their own. Needs a ``doc_id`` and a ``text`` column; other
     columns pass through, whatever their names, apart from ``spans``.
     """
+    # Neutral names while the work lasts, so that no column of the table can clash with one made here.
+    names = [{"doc_id": "doc_id", "text": "text"}.get(c, f"column {i}") for i, c in enumerate(docs.columns)]
     key = F.xxhash64("doc_id", "text")  # equal rows share a key, and with it equal spans
-    found = with_identifiers(docs.select(key.alias("key"), "text"))
-    near = cut_lineage(_contexts(found, limits))
-    disclosing = disclosing_terms(near, docs, limits)
-    terms = (near.join(disclosing, ["entity", "term"]).groupBy("key").agg(F.collect_set(F.struct(
-        F.col("start").alias("start"), F.lit(len(KINDS)).alias("rank"), F.col("end").alias("end"),
-        F.lit(TERM).alias("kind"))).alias("__terms")).withColumnRenamed("key", "__key"))
-    own = with_identifiers(docs, into="__identifiers").withColumn("__row_key", key)
-    joined = own.join(terms, F.col("__row_key") == F.col("__key"), "left")
-    apart = F.filter(F.coalesce("__terms", F.array().cast(f"array<{SPAN}>")), lambda t: ~F.exists(
-        "__identifiers", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return joined.withColumn("spans", F.array_sort(F.concat("__identifiers", apart))).drop(
-        "__terms", "__key", "__row_key", "__identifiers")
+    own = docs.toDF(*names).withColumn("key", key)
+    near = cut_lineage(_contexts(with_identifiers(own.select("key", "text")), limits))
+    terms = (near.join(disclosing_terms(near, docs, limits), ["entity", "term"]).groupBy("key").agg(
+        F.collect_set(F.struct(F.col("start").alias("start"), F.lit(len(KINDS)).alias("rank"), F.col("end").alias("end"),
+                               F.lit(TERM).alias("kind"))).alias("terms")))
+    apart = F.filter(F.coalesce("terms", F.array().cast(f"array<{SPAN}>")), lambda t: ~F.exists(
+        "identifiers", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return (with_identifiers(own).join(terms, "key", "left")
+            .withColumn("all spans", F.array_sort(F.concat("identifiers", apart)))
+            .select(*names, "all spans").toDF(*docs.columns, "spans"))
 
 
 def spans_text(spans: Column) -> Column:
