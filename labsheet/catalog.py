@@ -23,7 +23,7 @@ from labsheet.operators.records import POSITION, Landing, load_counts as workboo
 from labsheet.functions import objects as objfn
 from labsheet.plans import importer, publish
 from labsheet.session import new_run_dir, ship_package
-from labsheet.sources.tables import load_tables
+from labsheet.sources.tables import load_tables, read_table
 from labsheet.spec import JOB_FIELDS
 
 
@@ -72,13 +72,26 @@ def is_empty(spark, folder) -> DataFrame:
     return _data_cells(spark, folder).select("source_file", "sheet_row", "col_idx", cellfn.is_empty("text").alias("empty"))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a report once and return it as read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def check_required_columns(spark, folder) -> DataFrame:
-    """Per landed workbook: its headers, the missing required headers and whether it passes."""
-    return _landing(spark, folder).header_check.select("source_file", "headers", "missing", "ok")
+    """Per landed workbook: its headers, the missing required headers and whether it passes.
+
+    The workbooks that fail are also written to the run folder's ``quarantine`` list.
+    """
+    landing = _landing(spark, folder)
+    _written(reports.quarantine_workbooks(landing), f"{new_run_dir(spark, 'headers')}/quarantine")
+    return landing.header_check.select("source_file", "headers", "missing", "ok")
 
 
 def quarantine_workbooks(spark, folder) -> DataFrame:
-    return reports.quarantine_workbooks(_landing(spark, folder))
+    """Workbooks that lack a required header, as written to the run folder's ``quarantine`` list."""
+    return _written(reports.quarantine_workbooks(_landing(spark, folder)),
+                    f"{new_run_dir(spark, 'quarantine')}/quarantine")
 
 
 def map_columns(spark, folder) -> DataFrame:
@@ -99,7 +112,11 @@ def reject_incomplete_rows(spark, folder) -> DataFrame:
 
 
 def parse_jobs(spark, folder) -> DataFrame:
-    return _landing(spark, folder).job_records()
+    """Clean job records. Incomplete rows are written beside them, as ``kind=missing_name`` and ``kind=missing_code``."""
+    rows = _landing(spark, folder).rows.where(F.col("kind") != "blank").select(*POSITION, *JOB_FIELDS, "kind")
+    path = f"{new_run_dir(spark, 'parse')}/rows"
+    rows.write.mode("errorifexists").partitionBy("kind").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("kind") == "job").drop("kind")
 
 
 def load_counts(spark, folder) -> DataFrame:
@@ -242,7 +259,7 @@ def outcomes_by_collection(spark, folder) -> DataFrame:
 
 def outcomes_by_landing_month(spark, folder) -> DataFrame:
     o = _classified(spark, folder).outcomes
-    return reports.outcome_counts(o.withColumn("month", F.date_format("landed_at", "yyyy-MM")), "month")
+    return reports.outcome_counts(o.withColumn("month", F.date_format(objfn.utc_date("landed_at"), "yyyy-MM")), "month")
 
 
 def first_valid_wins(spark, folder) -> DataFrame:
@@ -293,7 +310,8 @@ def case_only_code_matches(spark, folder) -> DataFrame:
 # --- objects -----------------------------------------------------------------
 
 def _created(spark, folder) -> DataFrame:
-    return _classified(spark, folder).outcomes.where(F.col("status") == "created")
+    c = _classified(spark, folder)
+    return c.landing.described(c.outcomes.where(F.col("status") == "created"))
 
 
 def build_objects(spark, folder) -> DataFrame:
@@ -357,7 +375,29 @@ def reimport_jobs(spark, folder) -> DataFrame:
 
 
 def dry_run_import(spark, folder) -> DataFrame:
-    return importer.dry_run(_landing(spark, folder))
+    """Every job as would-be created; the run folder gets these rows and their ``summary``, the registry nothing."""
+    run = new_run_dir(spark, "dry-run")
+    rows = _written(importer.dry_run(_landing(spark, folder)), f"{run}/outcomes")
+    _written(reports.run_summary(rows), f"{run}/summary")
+    return rows
+
+
+def _stored(spark, folder) -> DataFrame:
+    landing = _landing(spark, folder)
+    return Classification(landing, replies=read_table(spark, folder, "save_replies")).stored()
+
+
+def publish_outcomes(spark, folder) -> DataFrame:
+    """Final outcome of every job once the registry service has answered all saves; the run folder gets a summary."""
+    run = new_run_dir(spark, "publish")
+    rows = _written(_stored(spark, folder), f"{run}/outcomes")
+    _written(publish.summary_by_collection(rows), f"{run}/summary")
+    return rows.drop("collection")
+
+
+def import_jobs_publish_summary(spark, folder) -> DataFrame:
+    """Outcomes and write errors per collection of an import whose saves the registry service answered."""
+    return publish.summary_by_collection(_stored(spark, folder))
 
 
 def publish_objects(spark, folder) -> DataFrame:

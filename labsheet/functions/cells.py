@@ -67,7 +67,11 @@ def render_number(c) -> Column:
     with plain string functions (no regular expressions) so the common case
     costs one cast and one suffix test inside generated code.
     """
-    s = _col(c).cast("string")
+    number = _col(c) + F.lit(0.0)  # turns -0.0 into 0.0
+    s = number.cast("string")
+    # Some Java versions print 17 digits where 16 read back to the same number.
+    shorter = F.format_string("%.15e", number)
+    s = F.when((F.length(s) >= 18) & (shorter.try_cast("double") == number), F.upper(shorter)).otherwise(s)
     # Exponent form d.dddE[-]x: unsigned digits without the point and trailing zeros.
     body = F.when(s.startswith("-"), F.substring(s, 2, 64)).otherwise(s)
     digits = F.rtrim(F.replace(F.substring_index(body, "E", 1), F.lit("."), F.lit("")), F.lit("0"))

@@ -53,6 +53,11 @@ def collection_path(space="space", project="project", code="code") -> Column:
     )
 
 
+def utc_date(timestamp) -> Column:
+    """The calendar date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def object_path(collection="collection", code="code") -> Column:
     return F.concat(_col(collection), F.lit("/"), _col(code))
 

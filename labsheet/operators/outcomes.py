@@ -15,6 +15,10 @@ object, which later jobs may then name as a parent. Here:
 3. The creating job of a (target, code) is the first job, in order, whose
    parents are valid: a grouped ``min`` over positions (partial aggregation
    makes a hot code cheap), joined back to the jobs.
+
+An external registry service may answer a save badly. With a table of its
+replies, a ``refused`` job stores nothing, so the next job with its code is
+judged afresh. A job that gets ``no_id`` fails too, but its object exists.
 """
 
 from __future__ import annotations
@@ -25,15 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsheet.functions.objects import object_path
-from labsheet.operators.objects import description_column
 from labsheet.operators.lookups import parent_issue, registry_flags
 from labsheet.operators.records import Landing
 from labsheet.session import cut_lineage
 from labsheet.spec import PARENT_ROLES
 
-# Upper bound on fixpoint rounds; each round resolves at least one more probe.
-MAX_ROUNDS = 10_000
-
 NARROW = (
     "file_id", "source_file", "sheet_row", "landed_at", "collection", "property_keys", "code", "name",
     "resin_id", "substrate_id", "print_date", "responsible_person",
@@ -54,7 +54,7 @@ def position() -> F.Column:
 
 def status_of(reason) -> F.Column:
     r = F.col(reason) if isinstance(reason, str) else reason
-    out = F.when(r.isin("exists", "duplicate_in_run", "resin_empty", "substrate_empty", "dry_run_skip"), "skipped")
+    out = F.when(r.isin("exists", "duplicate_in_run", "resin_empty", "substrate_empty"), "skipped")
     return out.when(r.isin("resin_not_found", "substrate_not_found", "write_error"), "failed").otherwise("created")
 
 
@@ -83,19 +83,31 @@ def match_ids(probes: DataFrame, ids: DataFrame) -> DataFrame:
     return j.where(F.col("k.scope").isNull() | (F.col("k.scope") == F.col("p.collection")))
 
 
+def can_store() -> F.Column:
+    """Whether a save of the job's object would store it."""
+    return ~F.col("reply").eqNullSafe("refused")
+
+
 class Classification:
-    """Outcomes of one import run over a :class:`Landing`."""
+    """Outcomes of one import run over a :class:`Landing`.
 
-    def __init__(self, landing: Landing, registry: DataFrame | None = None):
+    ``replies`` (``source_file``, ``sheet_row``, ``reply``) holds the saves that don't go well; other saves succeed.
+    """
+
+    def __init__(self, landing: Landing, registry: DataFrame | None = None, replies: DataFrame | None = None):
         self.landing = landing
+        self.replies = replies
         self.registry = registry if registry is not None else landing.tables.registry_objects
 
     @cached_property
     def flags(self) -> DataFrame:
         """Narrow jobs with registry lookups, parent states and position (checkpointed: reused many times)."""
-        narrow = self.landing.jobs.select(
-            *NARROW, description_column(self.landing.spec).alias("description")
-        ).withColumn("pos", position())
+        narrow = self.landing.jobs.select(*NARROW).withColumn("pos", position())
+        if self.replies is None:
+            narrow = narrow.withColumn("reply", F.lit(None).cast("string"))
+        else:
+            replies = self.replies.groupBy("source_file", "sheet_row").agg(F.max("reply").alias("reply"))
+            narrow = narrow.join(replies, ["source_file", "sheet_row"], "left")
         return cut_lineage(registry_flags(narrow, self.registry))
 
     def _probes(self, jobs: DataFrame) -> DataFrame:
@@ -114,7 +126,8 @@ class Classification:
         """(file_id, sheet_row, role) of parent ids resolved by an object created earlier in the run."""
         flags = self.flags
         cand = flags.where(~F.col("code_exists"))
-        ids = key_ids(cand.select("collection", "code").distinct())
+        storing = cand.where(can_store())
+        ids = key_ids(storing.select("collection", "code").distinct())
         m = match_ids(self._probes(cand), ids).select(
             "p.file_id", "p.sheet_row", "p.pos", "p.role",
             F.col("k.collection").alias("kcoll"), F.col("k.code").alias("kcode"),
@@ -127,16 +140,16 @@ class Classification:
         keys = m.select("kcoll", "kcode").distinct()
         on_key = [F.col("collection") == F.col("kcoll"), F.col("code") == F.col("kcode")]
         base = cut_lineage(
-            cand.where(F.col("registry_issue").isNull())
+            storing.where(F.col("registry_issue").isNull())
             .join(keys, on_key, "left_semi")
             .select("collection", "code", "pos")
         )
         affected = cut_lineage(
-            cand.join(m.select("file_id", "sheet_row").distinct(), ["file_id", "sheet_row"], "left_semi")
+            storing.join(m.select("file_id", "sheet_row").distinct(), ["file_id", "sheet_row"], "left_semi")
             .select("file_id", "sheet_row", "pos", "collection", "code", "resin_state", "substrate_state")
         )
         resolved, n_prev = empty, 0
-        for _ in range(MAX_ROUNDS):
+        while True:  # every round but the last resolves at least one more probe
             piv = resolved.groupBy("file_id", "sheet_row").agg(
                 F.bool_or(F.col("role") == "resin").alias("rr"),
                 F.bool_or(F.col("role") == "substrate").alias("sr"),
@@ -176,7 +189,7 @@ class Classification:
         """Per (collection, code) created in the run: the creating job's position ``win_pos``."""
         j = self.judged
         return (
-            j.where(~F.col("code_exists") & F.col("issue").isNull())
+            j.where(~F.col("code_exists") & F.col("issue").isNull() & can_store())
             .groupBy("collection", "code")
             .agg(F.min("pos").alias("win_pos"))
         )
@@ -189,6 +202,7 @@ class Classification:
             F.when(F.col("code_exists"), F.lit("exists"))
             .when(F.col("win_pos").isNotNull() & (F.col("win_pos") < F.col("pos")), F.lit("duplicate_in_run"))
             .when(F.col("issue").isNotNull(), F.col("issue"))
+            .when(F.col("reply").isNotNull(), F.lit("write_error"))
             .otherwise(F.lit("ok"))
         )
         return j.withColumn("reason", reason).withColumn("status", status_of("reason"))
@@ -196,6 +210,12 @@ class Classification:
     def result(self) -> DataFrame:
         return self.outcomes.select("source_file", "sheet_row", "code", "status", "reason")
 
+    def stored(self) -> DataFrame:
+        """Every job's outcome with ``collection`` and ``stored_path``, the path of the object that its save stored."""
+        stores = ~F.col("code_exists") & (F.col("win_pos") == F.col("pos"))
+        return self.outcomes.select("source_file", "sheet_row", "code", "status", "reason", "collection",
+                                    F.when(stores, object_path("collection", "code")).alias("stored_path"))
+
     def created_keys(self) -> DataFrame:
         """Objects the run creates: (collection, code, path, win_pos) with the creating job's position."""
         return self.winners.withColumn("path", object_path("collection", "code"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsheet.functions.cells import clean_cell
+from labsheet.operators.objects import description_column
 from labsheet.sources import workbooks as wbk
 from labsheet.sources.joins import broadcast_if_bounded
 from labsheet.sources.tables import LabTables
@@ -123,6 +124,11 @@ class Landing:
         """Cleaned print jobs: rows with both a name and a code."""
         return self.rows.where(F.col("kind") == "job").drop("kind")
 
+    def described(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of jobs with their ``description``; only these jobs' described fields are looked at."""
+        described = self.jobs.select("file_id", "sheet_row", description_column(self.spec).alias("description"))
+        return rows.join(described, ["file_id", "sheet_row"])
+
     def job_records(self) -> DataFrame:
         return self.jobs.select(*POSITION, *JOB_FIELDS)
 

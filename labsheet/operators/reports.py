@@ -46,12 +46,6 @@ def outcome_counts_by_reason(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("jobs"))
 
 
-LEVELS = {
-    "missing_name": "WARNING", "missing_code": "WARNING",
-    "exists": "INFO", "duplicate_in_run": "INFO",
-}
-
-
 def level_of(reason: str = "reason") -> F.Column:
     r = F.col(reason)
     return F.when(r.isin("missing_name", "missing_code"), F.lit("WARNING")) \

@@ -54,9 +54,9 @@ class ImportResult:
         return self.outcomes.select("source_file", "sheet_row", "code", "status", "reason")
 
 
-def created_objects(classified: DataFrame) -> DataFrame:
+def created_objects(landing: Landing, classified: DataFrame) -> DataFrame:
     """Objects for the created rows of a classified (or frozen) outcome table."""
-    return obj.build_objects(classified.where(F.col("status") == "created"))
+    return obj.build_objects(landing.described(classified.where(F.col("status") == "created")))
 
 
 def read_back(outcomes: DataFrame, registry_after: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def run_import(landing: Landing, registry_path: str, out_dir: str) -> ImportResu
     registry = read_registry(spark, registry_path)
     classification = Classification(landing, registry)
     frozen = cut_lineage(classification.outcomes)
-    objects = created_objects(frozen)
+    objects = cut_lineage(created_objects(landing, frozen))  # written twice, as rows and as edges
     rows = obj.registry_rows(objects)
     append_objects(rows, registry_path)
     obj.link_parents(objects).write.mode("append").parquet(f"{out_dir}/edges")

@@ -115,10 +115,10 @@ def header_names(cells: DataFrame, headers: DataFrame) -> DataFrame:
 def scan_rows(cells: DataFrame, headers: DataFrame, workbooks: DataFrame) -> DataFrame:
     """One row per landed workbook and data row with at least one cell: ``cells`` maps header to raw text."""
     keyed = header_names(cells, headers)
-    rows = keyed.groupBy("file_id", "sheet_row").agg(
-        F.map_from_entries(
-            F.array_distinct(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "text"))))
-        ).alias("cells")
-    )
+    # A real header can read "Unnamed: N" as well; of equal keys the leftmost column stays.
+    entries = F.array_sort(F.collect_set(F.when(F.col("key").isNotNull(), F.struct("col_idx", "key", "text"))))
+    rows = keyed.groupBy("file_id", "sheet_row").agg(entries.alias("entries")).select("file_id", "sheet_row", F.expr(
+        "map_from_entries(transform(filter(entries, (e, i) -> array_position(entries.key, e.key) = i + 1), "
+        "e -> struct(e.key, e.text)))").alias("cells"))
     wb = broadcast_if_bounded(workbooks.select("file_id", "source_file"))
     return rows.join(wb, "file_id").select("source_file", "sheet_row", "cells")

@@ -32,7 +32,7 @@ def fmt_number(x: float) -> str:
         return "nan"
     if math.isinf(x):
         return "inf" if x > 0 else "-inf"
-    s = format(Decimal(repr(x)), "f")
+    s = format(Decimal(repr(x + 0.0)), "f")
     if "." in s:
         s = s.rstrip("0").rstrip(".")
     return s
@@ -138,7 +138,8 @@ class Model:
     def ok(self, fid):
         return not self.check[fid][1]
 
-    def classify(self, registry: pd.DataFrame | None = None):
+    def classify(self, registry: pd.DataFrame | None = None, replies: dict | None = None):
+        """``replies`` maps a job's position to the answer of a registry service that doesn't save it well."""
         reg = self.registry if registry is None else registry
         direct = set(reg["perm_id"]) | set(reg["path"])
         by_code = set(zip(reg["collection"], reg["code"]))
@@ -170,10 +171,13 @@ class Model:
             if res:
                 out[key] = res
                 continue
+            reply = (replies or {}).get((self.source(key[0]), key[1]))
+            out[key] = ("failed", "write_error") if reply else ("created", "ok")
+            if reply == "refused":
+                continue
             created.add((coll, code))
             created_paths.add(coll + "/" + code)
             self.creators[(coll, code)] = key
-            out[key] = ("created", "ok")
         return out
 
     def source(self, fid):
