@@ -26,7 +26,7 @@ RECOMMENDED_CONF = {
     # Generated methods above 8000 bytes of bytecode are never JIT-compiled by
     # the JVM; with this limit Spark splits such stages (25 cleaned fields in
     # one projection) into smaller compiled methods instead of leaving them
-    # to the bytecode interpreter. Measured 5x faster on the job pivot.
+    # to the bytecode interpreter.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
