@@ -12,6 +12,9 @@ from __future__ import annotations
 import numpy as np
 
 
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)  # masks of the bits below each place
+
+
 class BitRanks:
     """A packed bit vector that tells the number of ones before any place."""
 
@@ -25,8 +28,7 @@ class BitRanks:
 
     def ones(self, at: np.ndarray) -> np.ndarray:
         word = at >> 6
-        mask = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
-        return self.before[word] + np.bitwise_count(self.words[word] & mask)
+        return self.before.take(word) + np.bitwise_count(self.words.take(word) & _BELOW.take(at & 63))
 
 
 class WordIndex:
@@ -70,13 +72,13 @@ class WordIndex:
     def _descend(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         for level, bits in self.levels:
             ones = bits.ones(at)
-            at = np.where((symbols >> level) & 1 == 1, bits.zeros + ones, at - ones)
+            at = np.where((symbols & (1 << level)) != 0, bits.zeros + ones, at - ones)
         return at
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Narrow each interval to the suffixes that start with one more symbol in front."""
-        shift = self.first[symbols] - self.base[symbols]
-        return shift + self._descend(symbols, low), shift + self._descend(symbols, high)
+        low, high = self._descend(symbols, np.stack((low, high))) + (self.first[symbols] - self.base[symbols])
+        return low, high
 
 
 def repeated_intervals(index: WordIndex, symbols: np.ndarray, starts: np.ndarray, length: int
@@ -86,6 +88,13 @@ def repeated_intervals(index: WordIndex, symbols: np.ndarray, starts: np.ndarray
     The patterns are read from ``symbols`` itself. A pattern leaves the search as soon as only its own occurrence is
     left, so unique text costs a few steps.
     """
+    found = [_search(index, symbols, starts[at:at + 8192], length) for at in range(0, len(starts), 8192)]
+    alive = [a + 8192 * i for i, (a, _, _) in enumerate(found)]
+    return np.concatenate(alive), np.concatenate([f[1] for f in found]), np.concatenate([f[2] for f in found])
+
+
+def _search(index: WordIndex, symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Search one block of patterns, small enough for the processor's cache."""
     alive = np.arange(len(starts))
     low, high = np.zeros(len(starts), np.int64), np.full(len(starts), index.size)
     for back in range(length - 1, -1, -1):
