@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labsheet.llm.batches import map_rows
 from labsheet.sources.tables import read_table
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -160,7 +161,17 @@ def decode_ids(docs: DataFrame, ids: str = "token_ids", into: str = "decoded", r
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode every text, and give the number of tokens and digests of the ids and the decoded bytes."""
-    coded = decode_ids(encode_texts(docs.select("doc_id", "text")).drop("text"))
+    codec = codec_source(docs.sparkSession)
+
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
+        own = codec()
+        for doc_id, text in rows:
+            ids = own.encode(text) if text else []
+            yield doc_id, ids, own.decode(ids)
+
+    # Both steps in one Python worker, which holds one set of tables, and with output batches of bounded size.
+    coded = map_rows(docs.select("doc_id", "text"), work, "doc_id long, token_ids array<int>, decoded binary",
+                     lambda row: 8 * len(row[1]) + len(row[2]))
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
