@@ -41,7 +41,7 @@ def scan_workbooks(spark, folder) -> DataFrame:
     """Data rows of landed workbooks as header-to-raw-text maps."""
     from labsheet.sources.workbooks import scan_rows
     L = _landing(spark, folder)
-    return scan_rows(L.cells, L.headers, L.workbooks)
+    return scan_rows(L.cells, L.headers, L.files)
 
 
 def render_cell(spark, folder) -> DataFrame:

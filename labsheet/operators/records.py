@@ -1,12 +1,12 @@
 """From decoded cells to print-job records.
 
 ``data_rows`` pivots the cells of each data row into the 25 job fields in a
-single aggregation keyed by (workbook, row): a cell joins the field whose
-header sits leftmost in its column, and each field is a conditional ``max``
-(copies of a cell are equal, so they collapse). Partial aggregation runs
-map-side, so the shuffle carries at most one row per data row and task.
-The header-to-column table is one row per workbook and field; it is
-broadcast only under a row bound.
+single aggregation keyed by (workbook, row). Each workbook has one row that
+says which column holds each field. The cells join it by workbook, and each
+field is a conditional ``max`` (copies of a cell are equal, so they collapse).
+While the workbook table is small Spark broadcasts it, and the shuffle carries
+at most one row per data row and task. Beyond that the cells are shuffled once,
+by workbook, and the aggregation keeps that partitioning.
 
 ``clean_rows`` applies the cleaner to every field, ``split_rows`` tags each
 row as blank, missing a key, or a job.
@@ -22,22 +22,21 @@ from pyspark.sql import functions as F
 from labsheet.functions.cells import clean_cell
 from labsheet.operators.objects import description_column
 from labsheet.sources import workbooks as wbk
-from labsheet.sources.joins import broadcast_if_bounded
 from labsheet.sources.tables import LabTables
-from labsheet.session import cut_lineage
+from labsheet.session import stored
 from labsheet.spec import JOB_FIELDS, ImportSpec, load_spec
 
 POSITION = ("source_file", "sheet_row")
 WORKBOOK_COLS = ("file_id", "source_file", "landed_at", "collection", "property_keys")
 
 
-def data_rows(cells: DataFrame, field_cols: DataFrame) -> DataFrame:
-    """One row per (file_id, sheet_row >= 3) with any cell, holding the raw text of each job field."""
-    data = cells.where(F.col("sheet_row") >= wbk.FIRST_DATA_ROW)
-    joined = data.join(broadcast_if_bounded(field_cols), ["file_id", "col_idx"], "left")
-    return joined.groupBy("file_id", "sheet_row").agg(
-        *[F.max(F.when(F.col("field") == f, F.col("text"))).alias(f) for f in JOB_FIELDS]
+def data_rows(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """One row per data row of ``workbooks`` with any cell: the workbook's columns and the raw text of each job field."""
+    data = cells.where(F.col("sheet_row") >= wbk.FIRST_DATA_ROW).join(workbooks.select("file_id", "columns"), "file_id")
+    rows = data.groupBy("file_id", "sheet_row").agg(
+        *[F.max(F.when(F.col("col_idx") == F.col("columns")[f], F.col("text"))).alias(f) for f in JOB_FIELDS]
     )
+    return rows.join(workbooks.drop("columns"), "file_id")
 
 
 def clean_fields(df: DataFrame) -> DataFrame:
@@ -73,6 +72,10 @@ class Landing:
     def workbooks(self) -> DataFrame:
         return wbk.landed_workbooks(self.tables.workbook_files, self.tables.lab_collections, self.spec)
 
+    @cached_property
+    def files(self) -> DataFrame:
+        return wbk.landed_files(self.tables.workbook_files)
+
     @cached_property
     def cells(self) -> DataFrame:
         """Rendered first-sheet cells (all workbooks; lock files drop out when joined to workbooks)."""
@@ -81,17 +84,18 @@ class Landing:
     @cached_property
     def landed_cells(self) -> DataFrame:
         """Distinct first-sheet cell positions of landed workbooks, with ``source_file``."""
-        wb = broadcast_if_bounded(self.workbooks.select("file_id", "source_file"))
-        return wbk.distinct_cells(self.cells).join(wb, "file_id")
+        return wbk.distinct_cells(self.cells.join(self.files, "file_id"))
 
     @cached_property
     def headers(self) -> DataFrame:
-        """Header cells, one row per workbook column (checkpointed: small, and read by several plans)."""
-        return cut_lineage(wbk.header_cells(self.cells))
+        """Header cells, one row per workbook column (stored: small, and read by several plans)."""
+        return stored(wbk.header_cells(self.cells), "headers")
 
     @cached_property
     def header_check(self) -> DataFrame:
-        return wbk.header_check(self.workbooks, self.headers, self.spec)
+        """Landed workbooks with their header check and the column of each job field (stored, as the headers)."""
+        checked = wbk.header_check(self.workbooks, self.headers, self.spec)
+        return stored(checked.join(wbk.column_positions(self.headers, self.spec), "file_id", "left"), "workbooks")
 
     @cached_property
     def passing(self) -> DataFrame:
@@ -105,14 +109,12 @@ class Landing:
     @cached_property
     def raw_rows(self) -> DataFrame:
         """Data rows of every landed workbook (passing or not) with raw field texts."""
-        rows = data_rows(self.cells, self.field_cols)
-        wb = broadcast_if_bounded(self.header_check.select(*WORKBOOK_COLS, "ok"))
-        return rows.join(wb, "file_id")
+        return data_rows(self.cells, self.header_check.select(*WORKBOOK_COLS, "ok", "columns"))
 
     @cached_property
     def mapped_rows(self) -> DataFrame:
         """Data rows of passing workbooks with raw (uncleaned) field texts."""
-        return self.raw_rows.where("ok").drop("ok")
+        return data_rows(self.cells, self.header_check.where("ok").select(*WORKBOOK_COLS, "columns"))
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql.window import Window
 
 from labsheet.functions.cells import render_cell
 from labsheet.functions.objects import collection_path
-from labsheet.sources.joins import broadcast_if_bounded
-from labsheet.spec import MAX_SETTINGS_ROWS, ImportSpec
+from labsheet.spec import ImportSpec
 
 HEADER_ROW = 2
 FIRST_DATA_ROW = 3
@@ -27,19 +26,21 @@ def is_lock_file(source_file) -> F.Column:
     return name.startswith("~$")
 
 
+def landed_files(workbook_files: DataFrame) -> DataFrame:
+    """Key and name of each landed workbook."""
+    return workbook_files.where(~is_lock_file("source_file")).select("file_id", "source_file")
+
+
 def landed_workbooks(workbook_files: DataFrame, lab_collections: DataFrame, spec: ImportSpec) -> DataFrame:
     """One row per landed workbook with its resolved target collection.
 
     The target is the file's ``target_collection``, else the default target;
     its path and accepted property keys come from ``lab_collections``.
     """
-    colls = broadcast_if_bounded(
-        lab_collections.select(
-            F.col("collection").alias("_target"),
-            collection_path("space", "project", "code").alias("_collection_path"),
-            F.col("property_keys"),
-        ),
-        MAX_SETTINGS_ROWS,
+    colls = lab_collections.select(
+        F.col("collection").alias("_target"),
+        collection_path("space", "project", "code").alias("_collection_path"),
+        F.col("property_keys"),
     )
     wb = workbook_files.where(~is_lock_file("source_file")).select(
         "file_id", "source_file", "landed_at", "uploaded_by",
@@ -100,6 +101,13 @@ def field_columns(headers: DataFrame, spec: ImportSpec) -> DataFrame:
     )
 
 
+def column_positions(headers: DataFrame, spec: ImportSpec) -> DataFrame:
+    """One row per workbook: ``columns`` holds the leftmost matching column of every job field, null without one."""
+    return headers.groupBy("file_id").agg(F.struct(*[
+        F.min(F.when(F.col("header") == f.header, F.col("col_idx"))).alias(f.field) for f in spec.fields
+    ]).alias("columns"))
+
+
 def header_names(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """Map key for each data cell: its header, ``Unnamed: N`` (0-based) without one, null for a repeated header."""
     named = cells.where(F.col("sheet_row") >= FIRST_DATA_ROW).join(
@@ -112,7 +120,7 @@ def header_names(cells: DataFrame, headers: DataFrame) -> DataFrame:
     return named.withColumn("key", key)
 
 
-def scan_rows(cells: DataFrame, headers: DataFrame, workbooks: DataFrame) -> DataFrame:
+def scan_rows(cells: DataFrame, headers: DataFrame, files: DataFrame) -> DataFrame:
     """One row per landed workbook and data row with at least one cell: ``cells`` maps header to raw text."""
     keyed = header_names(cells, headers)
     # A real header can read "Unnamed: N" as well; of equal keys the leftmost column stays.
@@ -120,5 +128,4 @@ def scan_rows(cells: DataFrame, headers: DataFrame, workbooks: DataFrame) -> Dat
     rows = keyed.groupBy("file_id", "sheet_row").agg(entries.alias("entries")).select("file_id", "sheet_row", F.expr(
         "map_from_entries(transform(filter(entries, (e, i) -> array_position(entries.key, e.key) = i + 1), "
         "e -> struct(e.key, e.text)))").alias("cells"))
-    wb = broadcast_if_bounded(workbooks.select("file_id", "source_file"))
-    return rows.join(wb, "file_id").select("source_file", "sheet_row", "cells")
+    return rows.join(files, "file_id").select("source_file", "sheet_row", "cells")
