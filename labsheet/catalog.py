@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsheet.functions import cells as cellfn
-from labsheet.operators import lineage, reports
+from labsheet.operators import ancestry, drift, lineage, recovery, reports, settings
 from labsheet.operators.lookups import registry_flags, scan_registry as registry_key_pairs
 from labsheet.operators.objects import (
     build_objects as shape_objects, description_column, labelled_lines, link_parents as edges_of, registry_rows,
@@ -136,6 +136,15 @@ def cell_kind_profile(spark, folder) -> DataFrame:
     return reports.cell_kind_profile(_landing(spark, folder))
 
 
+def recover_quarantined_jobs(spark, folder) -> DataFrame:
+    """Jobs of workbooks rejected over the spelling of a header; the run folder lists which header was read as which."""
+    ship_package(spark)
+    landing = _landing(spark, folder)
+    recovered = recovery.recovered_workbooks(landing)
+    _written(recovery.header_readings(landing, recovered), f"{new_run_dir(spark, 'recover')}/header_readings")
+    return recovery.recovered_jobs(landing, recovered).select(*POSITION, *JOB_FIELDS)
+
+
 # --- job-level functions -----------------------------------------------------
 
 def is_valid_code(spark, folder) -> DataFrame:
@@ -374,6 +383,26 @@ def reimport_jobs(spark, folder) -> DataFrame:
     return importer.run_import(second, registry_path, f"{run}/second").result()
 
 
+def print_settings(spark, folder) -> DataFrame:
+    """Settings of every print job in the registry after an import, read back from its description."""
+    return settings.print_settings(refresh_registry(spark, folder), _landing(spark, folder).spec)
+
+
+def resin_settings(spark, folder) -> DataFrame:
+    """How each resin has been printed: range and median of every numeric setting."""
+    return settings.resin_settings(refresh_registry(spark, folder), _landing(spark, folder).spec)
+
+
+def trace_lineage(spark, folder) -> DataFrame:
+    """All materials and jobs that each registry object descends from after an import."""
+    return ancestry.ancestors(refresh_registry(spark, folder))
+
+
+def outdated_objects(spark, folder) -> DataFrame:
+    """Registry objects that the workbooks have since changed, which reruns skip as existing."""
+    return drift.outdated_objects(_classified(spark, folder))
+
+
 def dry_run_import(spark, folder) -> DataFrame:
     """Every job as would-be created; the run folder gets these rows and their ``summary``, the registry nothing."""
     run = new_run_dir(spark, "dry-run")

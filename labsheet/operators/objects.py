@@ -51,8 +51,8 @@ def perm_id_of(path) -> Column:
     return F.sha2(F.col(path) if isinstance(path, str) else path, 256)
 
 
-def registry_rows(objects: DataFrame) -> DataFrame:
-    """Objects in registry-table layout, as the table sink appends them."""
+def registry_rows(objects: DataFrame, *also: str) -> DataFrame:
+    """Objects in registry-table layout, as the table sink appends them, and the columns ``also``."""
     p = F.col("properties")
     desc = F.coalesce(*[F.element_at(p, F.lit(k)) for k in DESCRIPTION_KEYS]) if len(DESCRIPTION_KEYS) > 1 \
         else F.element_at(p, F.lit(DESCRIPTION_KEYS[0]))
@@ -64,4 +64,5 @@ def registry_rows(objects: DataFrame) -> DataFrame:
         F.element_at(p, F.lit(PRINT_DATE_KEY)).alias("print_date"),
         "parents",
         F.current_timestamp().alias("registered_at"),
+        *also,
     )
