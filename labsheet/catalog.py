@@ -427,17 +427,3 @@ def publish_outcomes(spark, folder) -> DataFrame:
 def import_jobs_publish_summary(spark, folder) -> DataFrame:
     """Outcomes and write errors per collection of an import whose saves the registry service answered."""
     return publish.summary_by_collection(_stored(spark, folder))
-
-
-def publish_objects(spark, folder) -> DataFrame:
-    """Send the created objects to a registry service (here a shared-folder stand-in); one row per candidate.
-
-    The client calls run once: the result is written under a fresh run folder
-    and read back, so later actions on it do not call the service again.
-    """
-    ship_package(spark)
-    c = _classified(spark, folder)
-    run = new_run_dir(spark, "publish")
-    published = publish.publish_objects(c, publish.FolderRegistry(f"{run}/service"))
-    published.write.mode("errorifexists").parquet(f"{run}/published")
-    return spark.read.parquet(f"{run}/published")

@@ -110,7 +110,7 @@ class Classification:
             narrow = narrow.join(replies, ["source_file", "sheet_row"], "left")
         return cut_lineage(registry_flags(narrow, self.registry))
 
-    def _probes(self, jobs: DataFrame) -> DataFrame:
+    def probes(self, jobs: DataFrame) -> DataFrame:
         """Parent ids of ``jobs`` that are not empty and not in the registry, one row per job and role."""
         parts = []
         for role, col in PARENT_ROLES:
@@ -128,7 +128,7 @@ class Classification:
         cand = flags.where(~F.col("code_exists"))
         storing = cand.where(can_store())
         ids = key_ids(storing.select("collection", "code").distinct())
-        m = match_ids(self._probes(cand), ids).select(
+        m = match_ids(self.probes(cand), ids).select(
             "p.file_id", "p.sheet_row", "p.pos", "p.role",
             F.col("k.collection").alias("kcoll"), F.col("k.code").alias("kcode"),
         )
