@@ -2,8 +2,8 @@
 
 A batch import classifies every job against the registry table, freezes the
 outcomes with a reliable checkpoint (the registry is about to change under
-the plan that read it), appends one object per created job to the registry
-table (insert only, partitioned by collection), writes parent edges, reads
+the plan that read it), writes parent edges, appends one object per created
+job to the registry table (insert only, partitioned by collection), reads
 the new objects back by path, and writes per-row outcomes, diagnostics and a
 run summary. Failed rows never fail the run.
 """
@@ -84,8 +84,9 @@ def run_import(landing: Landing, registry_path: str, out_dir: str) -> ImportResu
     frozen = cut_lineage(classification.outcomes)
     objects = cut_lineage(created_objects(landing, frozen))  # written twice, as rows and as edges
     rows = obj.registry_rows(objects)
-    append_objects(rows, registry_path)
+    # Links first: a run stopped in between may leave links that the next run repeats, never an object without its links.
     obj.link_parents(objects).write.mode("append").parquet(f"{out_dir}/edges")
+    append_objects(rows, registry_path)
     final = read_back(frozen, read_registry(spark, registry_path))
     final = cut_lineage(final.select(
         "file_id", "source_file", "sheet_row", "landed_at", "collection", "code", "name", "resin_id",
