@@ -337,65 +337,63 @@ def resolved_parent_edges(spark, folder) -> DataFrame:
 
 # --- runs that write ---------------------------------------------------------
 
-def _seeded_run(spark, folder, label):
-    tables = load_tables(spark, folder)
-    run = new_run_dir(spark, label)
-    registry_path = f"{run}/registry"
-    importer.seed_registry(tables.registry_objects, registry_path)
-    return Landing(tables), registry_path, run
+def _imported(spark, folder, label) -> tuple[importer.ImportResult, importer.RegistryRuns]:
+    """Import all jobs on top of the folder's registry snapshot, with the run's tables under a fresh folder."""
+    landing = _landing(spark, folder)
+    runs = importer.RegistryRuns(landing.tables.registry_objects, new_run_dir(spark, label))
+    return importer.run_import(landing, runs), runs
 
 
 def import_jobs(spark, folder) -> DataFrame:
-    """Full import into a copy of the registry under a fresh run folder; returns per-job outcomes."""
-    landing, registry_path, run = _seeded_run(spark, folder, "import")
-    return importer.run_import(landing, registry_path, run).result()
+    """Full import on top of the registry snapshot; returns per-job outcomes."""
+    return _imported(spark, folder, "import")[0].result()
 
 
 def write_objects(spark, folder) -> DataFrame:
-    """The registry rows an import appends (read back from the written table)."""
-    landing, registry_path, run = _seeded_run(spark, folder, "write")
-    return importer.run_import(landing, registry_path, run).objects
+    """The registry rows an import adds (read back from the written table)."""
+    return _imported(spark, folder, "write")[0].objects
 
 
 def read_back_ids(spark, folder) -> DataFrame:
-    landing, registry_path, run = _seeded_run(spark, folder, "readback")
-    res = importer.run_import(landing, registry_path, run)
-    o = res.outcomes.where(F.col("reason").isin("ok", "write_error"))
-    return o.select(
-        "source_file", "sheet_row", F.concat("collection", F.lit("/"), "code").alias("path"),
+    """The permId of each created job's object, looked up by path after the write."""
+    outcomes = _imported(spark, folder, "readback")[0].outcomes
+    return outcomes.where(F.col("reason").isin("ok", "write_error")).select(
+        "source_file", "sheet_row", objfn.object_path("collection", "code").alias("path"),
         F.col("read_perm_id").alias("perm_id"), "status", "reason",
     )
 
 
+def _registry_after_import(spark, folder) -> DataFrame:
+    return _imported(spark, folder, "registry")[1].registry().dropDuplicates()
+
+
 def refresh_registry(spark, folder) -> DataFrame:
-    """The registry snapshot after an import: old objects plus the new ones."""
-    landing, registry_path, run = _seeded_run(spark, folder, "refresh")
-    importer.run_import(landing, registry_path, run)
-    cols = [c for c in importer.REGISTRY_COLUMNS if c != "registered_at"]
-    return importer.read_registry(spark, registry_path).select(*cols)
+    """The registry after an import, written as a new snapshot beside the old one, for later runs to start from."""
+    snapshot = _written(_registry_after_import(spark, folder), f"{new_run_dir(spark, 'snapshot')}/registry_objects")
+    return snapshot.drop("registered_at")
 
 
 def reimport_jobs(spark, folder) -> DataFrame:
     """Import twice over the same workbooks; the second run's outcomes."""
-    landing, registry_path, run = _seeded_run(spark, folder, "reimport")
-    importer.run_import(landing, registry_path, f"{run}/first")
-    second = Landing(landing.tables, landing.spec)
-    return importer.run_import(second, registry_path, f"{run}/second").result()
+    landing = _landing(spark, folder)
+    runs = importer.RegistryRuns(landing.tables.registry_objects, new_run_dir(spark, "reimport"))
+    importer.run_import(landing, runs)
+    return importer.run_import(landing, runs).result()
 
 
 def print_settings(spark, folder) -> DataFrame:
     """Settings of every print job in the registry after an import, read back from its description."""
-    return settings.print_settings(refresh_registry(spark, folder), _landing(spark, folder).spec)
+    return settings.print_settings(_registry_after_import(spark, folder), _landing(spark, folder).spec)
 
 
 def resin_settings(spark, folder) -> DataFrame:
     """How each resin has been printed: range and median of every numeric setting."""
-    return settings.resin_settings(refresh_registry(spark, folder), _landing(spark, folder).spec)
+    return settings.resin_settings(_registry_after_import(spark, folder), _landing(spark, folder).spec)
 
 
 def trace_lineage(spark, folder) -> DataFrame:
     """All materials and jobs that each registry object descends from after an import."""
-    return ancestry.ancestors(refresh_registry(spark, folder))
+    return ancestry.ancestors(_registry_after_import(spark, folder))
 
 
 def outdated_objects(spark, folder) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from labsheet.functions.cells import clean_cell, strip_ws
 from labsheet.operators.records import Landing
+from labsheet.sources.workbooks import FIRST_DATA_ROW
 
 LONG = "bigint"
 
@@ -71,18 +72,19 @@ def blank_counts(landing: Landing) -> DataFrame:
     return landing.rows.where(F.col("kind") == "blank").groupBy("source_file").agg(F.count(F.lit(1)).alias("blank"))
 
 
-def data_row_counts(landing: Landing) -> DataFrame:
-    """Data rows per landed workbook (zero for workbooks without any)."""
-    counts = landing.raw_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    return landing.header_check.join(counts, "file_id", "left") \
-        .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0).cast(LONG)))
+def data_row_counts(landing: Landing, workbooks: DataFrame) -> DataFrame:
+    """``workbooks`` with ``rows``, their number of data rows (zero without any); only their cells are counted."""
+    cells = landing.cells.where(F.col("sheet_row") >= FIRST_DATA_ROW).select("file_id", "sheet_row")
+    counts = (cells.join(workbooks.select("file_id"), "file_id", "left_semi").distinct()
+              .groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")))
+    return workbooks.join(counts, "file_id", "left").withColumn("rows", F.coalesce(F.col("rows"), F.lit(0).cast(LONG)))
 
 
 def fill_missing_columns(landing: Landing) -> DataFrame:
     """Per passing workbook, the optional fields whose header is absent, with its data-row count."""
     optional = F.array(*[F.struct(F.lit(f.field).alias("field"), F.lit(f.header).alias("header"))
                          for f in landing.spec.optional])
-    wb = data_row_counts(landing).where("ok")
+    wb = data_row_counts(landing, landing.header_check.where("ok"))
     exploded = wb.select("source_file", "headers", "rows", F.explode(optional).alias("o"))
     return exploded.where(~F.array_contains("headers", F.col("o.header"))).select(
         "source_file", F.col("o.field").alias("field"), "rows"
@@ -91,7 +93,7 @@ def fill_missing_columns(landing: Landing) -> DataFrame:
 
 def quarantine_workbooks(landing: Landing) -> DataFrame:
     """Workbooks failing the header check, with the missing headers and their data-row count."""
-    return data_row_counts(landing).where(~F.col("ok")).select("source_file", "missing", "rows")
+    return data_row_counts(landing, landing.header_check.where("not ok")).select("source_file", "missing", "rows")
 
 
 def empty_value_profile(landing: Landing) -> DataFrame:

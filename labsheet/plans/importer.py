@@ -1,25 +1,31 @@
-"""Import runs: batch import into a registry table, dry run, preview and rerun.
-
-A batch import classifies every job against the registry table, freezes the
-outcomes with a reliable checkpoint (the registry is about to change under
-the plan that read it), writes parent edges, appends one object per created
-job to the registry table (insert only, partitioned by collection), reads
-the new objects back by path, and writes per-row outcomes, diagnostics and a
-run summary. Failed rows never fail the run.
+"""Import runs: batch import into a registry, dry run, preview and rerun.
+
+A batch import classifies every job against the registry, freezes the outcomes
+with a reliable checkpoint, and writes one object per created job, their parent
+links, per-row outcomes, diagnostics and a run summary. Failed rows never fail
+the run.
+
+The registry is a snapshot, which is never rewritten, and the objects that runs
+have added to it. Each run writes to folders of its own, and its tables count
+only once all of them are complete. A run that stops half-way therefore changes
+nothing, and is simply started again.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labsheet.functions.objects import object_path
 from labsheet.operators import objects as obj
 from labsheet.operators.outcomes import Classification, status_of
 from labsheet.operators.records import Landing
-from labsheet.operators.reports import row_diagnostics, run_summary
+from labsheet.operators.reports import quarantine_workbooks, row_diagnostics, run_summary
 from labsheet.session import cut_lineage
+from labsheet.sources.tables import read_if_written
 
 REGISTRY_SCHEMA = (
     "perm_id string, code string, collection string, path string, object_type string, name string, "
@@ -28,27 +34,43 @@ REGISTRY_SCHEMA = (
 REGISTRY_COLUMNS = [f.split(" ")[0] for f in REGISTRY_SCHEMA.split(", ")]
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """Read a registry table written by :func:`seed_registry` / :func:`append_objects`."""
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(path).select(*REGISTRY_COLUMNS)
+class RegistryRuns:
+    """A registry snapshot and the tables that import runs have written below ``folder``."""
+
+    def __init__(self, snapshot: DataFrame, folder: str):
+        self.snapshot = snapshot.select(*REGISTRY_COLUMNS)
+        self.folder = folder.rstrip("/")
+        self.spark = snapshot.sparkSession
+
+    def write(self, run: str, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Write one table of a run."""
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.folder}/{name}/run={run}")
 
+    def finish(self, run: str) -> None:
+        """Make the tables of a run count, in one step."""
+        row = self.spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
+        row.write.mode("append").parquet(f"{self.folder}/finished")
 
-def seed_registry(snapshot: DataFrame, path: str) -> None:
-    """Create a registry table from a snapshot (an exactly repeated object is stored once)."""
-    snapshot.select(*REGISTRY_COLUMNS).dropDuplicates().write.mode("errorifexists") \
-        .partitionBy("collection").parquet(path)
+    def table(self, name: str, schema: str) -> DataFrame:
+        """The rows that all finished runs have written to one table."""
+        finished = read_if_written(self.spark, f"{self.folder}/finished", "run string")
+        rows = read_if_written(self.spark, f"{self.folder}/{name}", f"{schema}, run string")
+        return rows.join(finished, "run", "left_semi").drop("run")
 
+    def written_objects(self, run: str) -> DataFrame:
+        """The objects of one run as read back, whether it is finished or not."""
+        rows = read_if_written(self.spark, f"{self.folder}/objects", f"{REGISTRY_SCHEMA}, run string")
+        return rows.where(F.col("run") == run).select(*REGISTRY_COLUMNS)
 
-def append_objects(rows: DataFrame, path: str) -> None:
-    """Insert-only append to the registry table, partitioned by collection."""
-    rows.select(*REGISTRY_COLUMNS).write.mode("append").partitionBy("collection").parquet(path)
+    def registry(self) -> DataFrame:
+        """All objects: the snapshot and what finished runs have added."""
+        return self.snapshot.unionByName(self.table("objects", REGISTRY_SCHEMA).select(*REGISTRY_COLUMNS))
 
 
 @dataclass
 class ImportResult:
     outcomes: DataFrame      # source_file, sheet_row, code, status, reason
-    objects: DataFrame       # registry rows appended by this run
-    out_dir: str
+    objects: DataFrame       # registry rows added by this run
 
     def result(self) -> DataFrame:
         return self.outcomes.select("source_file", "sheet_row", "code", "status", "reason")
@@ -59,48 +81,41 @@ def created_objects(landing: Landing, classified: DataFrame) -> DataFrame:
     return obj.build_objects(landing.described(classified.where(F.col("status") == "created")))
 
 
-def read_back(outcomes: DataFrame, registry_after: DataFrame) -> DataFrame:
-    """Fetch each created job's permId by path from the registry as read after the write.
+def read_back(outcomes: DataFrame, written: DataFrame) -> DataFrame:
+    """Add ``read_perm_id``, each created job's permId as found by path among the ``written`` objects.
 
-    A created row whose path is not found becomes ``failed`` / ``write_error``.
+    A created row whose path is not found becomes ``failed`` / ``write_error``. Other rows take no part in the join.
     """
-    found = registry_after.select(F.col("path").alias("_path"), F.col("perm_id").alias("read_perm_id"))
-    with_path = outcomes.withColumn("path", F.when(F.col("status") == "created", F.concat("collection", F.lit("/"), "code")))
-    j = with_path.join(found, with_path["path"] == found["_path"], "left").drop("_path")
-    reason = F.when((F.col("status") == "created") & F.col("read_perm_id").isNull(), F.lit("write_error")) \
-        .otherwise(F.col("reason"))
-    return j.withColumn("reason", reason).withColumn("status", status_of("reason"))
+    found = written.select(F.col("path").alias("_path"), F.col("perm_id").alias("read_perm_id"))
+    created = F.col("status") == "created"
+    looked_up = outcomes.where(created).join(found, object_path("collection", "code") == F.col("_path"), "left").drop("_path")
+    reason = F.when(F.col("read_perm_id").isNull(), F.lit("write_error")).otherwise(F.col("reason"))
+    looked_up = looked_up.withColumn("reason", reason).withColumn("status", status_of("reason"))
+    return looked_up.unionByName(outcomes.where(~created).withColumn("read_perm_id", F.lit(None).cast("string")))
 
 
-def run_import(landing: Landing, registry_path: str, out_dir: str) -> ImportResult:
-    """Import all landed workbooks into the registry table at ``registry_path``.
+def run_import(landing: Landing, runs: RegistryRuns) -> ImportResult:
+    """Import all landed workbooks into the registry.
 
-    Outputs under ``out_dir``: ``edges``, ``outcomes``, ``diagnostics``, ``summary``
-    and ``quarantine`` (workbooks rejected by the header check).
+    The run writes ``objects``, ``edges``, ``outcomes``, ``diagnostics``, ``summary`` and ``quarantine`` (workbooks
+    rejected by the header check).
     """
-    spark = landing.spark
-    registry = read_registry(spark, registry_path)
-    classification = Classification(landing, registry)
-    frozen = cut_lineage(classification.outcomes)
+    run = uuid.uuid4().hex
+    frozen = cut_lineage(Classification(landing, runs.registry()).outcomes)
     objects = cut_lineage(created_objects(landing, frozen))  # written twice, as rows and as edges
-    rows = obj.registry_rows(objects)
-    # Links first: a run stopped in between may leave links that the next run repeats, never an object without its links.
-    obj.link_parents(objects).write.mode("append").parquet(f"{out_dir}/edges")
-    append_objects(rows, registry_path)
-    final = read_back(frozen, read_registry(spark, registry_path))
-    final = cut_lineage(final.select(
+    runs.write(run, "objects", obj.registry_rows(objects), "collection")
+    runs.write(run, "edges", obj.link_parents(objects))
+    written = runs.written_objects(run)
+    final = cut_lineage(read_back(frozen, written).select(
         "file_id", "source_file", "sheet_row", "landed_at", "collection", "code", "name", "resin_id",
         "substrate_id", "responsible_person", "status", "reason", "read_perm_id",
     ))
-    final.write.mode("append").parquet(f"{out_dir}/outcomes")
-    row_diagnostics(landing, final).write.mode("append").parquet(f"{out_dir}/diagnostics")
-    run_summary(final).write.mode("append").parquet(f"{out_dir}/summary")
-    landing.header_check.where(~F.col("ok")).select("source_file", "missing") \
-        .write.mode("append").parquet(f"{out_dir}/quarantine")
-    written = read_registry(spark, registry_path).join(
-        objects.select("path"), "path", "left_semi"
-    ).select(*REGISTRY_COLUMNS)
-    return ImportResult(outcomes=final, objects=written, out_dir=out_dir)
+    runs.write(run, "outcomes", final)
+    runs.write(run, "diagnostics", row_diagnostics(landing, final))
+    runs.write(run, "summary", run_summary(final))
+    runs.write(run, "quarantine", quarantine_workbooks(landing))
+    runs.finish(run)
+    return ImportResult(outcomes=final, objects=written)
 
 
 def dry_run(landing: Landing) -> DataFrame:
