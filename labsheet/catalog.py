@@ -27,8 +27,8 @@ from labsheet.sources.tables import load_tables, read_table
 from labsheet.spec import JOB_FIELDS
 
 
-def _landing(spark: SparkSession, folder: str) -> Landing:
-    return Landing(load_tables(spark, folder))
+def _landing(spark: SparkSession, folder: str, keep_rows: bool = False) -> Landing:
+    return Landing(load_tables(spark, folder), keep_rows=keep_rows)
 
 
 def _classified(spark: SparkSession, folder: str) -> Classification:
@@ -308,8 +308,8 @@ def duplicate_codes_in_run(spark, folder) -> DataFrame:
 
 
 def ignored_revision_edits(spark, folder) -> DataFrame:
-    c = _classified(spark, folder)
-    return lineage.ignored_revision_edits(c, c.landing)
+    landing = _landing(spark, folder, keep_rows=True)
+    return lineage.ignored_revision_edits(Classification(landing), landing)
 
 
 def case_only_code_matches(spark, folder) -> DataFrame:
@@ -339,7 +339,7 @@ def resolved_parent_edges(spark, folder) -> DataFrame:
 
 def _imported(spark, folder, label) -> tuple[importer.ImportResult, importer.RegistryRuns]:
     """Import all jobs on top of the folder's registry snapshot, with the run's tables under a fresh folder."""
-    landing = _landing(spark, folder)
+    landing = _landing(spark, folder, keep_rows=True)
     runs = importer.RegistryRuns(landing.tables.registry_objects, new_run_dir(spark, label))
     return importer.run_import(landing, runs), runs
 
@@ -375,7 +375,7 @@ def refresh_registry(spark, folder) -> DataFrame:
 
 def reimport_jobs(spark, folder) -> DataFrame:
     """Import twice over the same workbooks; the second run's outcomes."""
-    landing = _landing(spark, folder)
+    landing = _landing(spark, folder, keep_rows=True)
     runs = importer.RegistryRuns(landing.tables.registry_objects, new_run_dir(spark, "reimport"))
     importer.run_import(landing, runs)
     return importer.run_import(landing, runs).result()

@@ -60,11 +60,13 @@ class Landing:
 
     Each property is a DataFrame plan; properties share sub-plans so a query
     that uses several of them scans the cells once where Spark can reuse
-    the exchange.
+    the exchange. Runs that need whole rows several times set ``keep_rows``:
+    the cells are then pivoted and cleaned once, into a table.
     """
 
-    def __init__(self, tables: LabTables, spec: ImportSpec | None = None):
+    def __init__(self, tables: LabTables, spec: ImportSpec | None = None, keep_rows: bool = False):
         self.tables = tables
+        self.keep_rows = keep_rows
         self.spec = spec or load_spec(tables.column_spec, tables.lab_collections)
         self.spark = tables.sheet_cells.sparkSession
 
@@ -106,11 +108,6 @@ class Landing:
     def field_cols(self) -> DataFrame:
         return wbk.field_columns(self.headers, self.spec)
 
-    @cached_property
-    def raw_rows(self) -> DataFrame:
-        """Data rows of every landed workbook (passing or not) with raw field texts."""
-        return data_rows(self.cells, self.header_check.select(*WORKBOOK_COLS, "ok", "columns"))
-
     @cached_property
     def mapped_rows(self) -> DataFrame:
         """Data rows of passing workbooks with raw (uncleaned) field texts."""
@@ -119,7 +116,8 @@ class Landing:
     @cached_property
     def rows(self) -> DataFrame:
         """Data rows of passing workbooks with cleaned fields and their ``kind``."""
-        return clean_fields(self.mapped_rows).withColumn("kind", row_kind())
+        rows = clean_fields(self.mapped_rows).withColumn("kind", row_kind())
+        return stored(rows, "rows") if self.keep_rows else rows
 
     @cached_property
     def jobs(self) -> DataFrame:
@@ -135,25 +133,28 @@ class Landing:
         return self.jobs.select(*POSITION, *JOB_FIELDS)
 
 
+def data_row_counts(landing: Landing, workbooks: DataFrame) -> DataFrame:
+    """``workbooks`` with ``rows``, their number of data rows (zero without any); only their cells are counted."""
+    cells = landing.cells.where(F.col("sheet_row") >= wbk.FIRST_DATA_ROW).select("file_id", "sheet_row")
+    counts = (cells.join(workbooks.select("file_id"), "file_id", "left_semi").distinct()
+              .groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")))
+    return workbooks.join(counts, "file_id", "left").withColumn("rows", F.coalesce(F.col("rows"), F.lit(0).cast("bigint")))
+
+
 def load_counts(landing: Landing) -> DataFrame:
-    """Per landed workbook: header_ok, loaded, blank, missing_name, missing_code, jobs (zeros when empty)."""
-    raw = clean_fields(landing.raw_rows.select("file_id", "name", "code")).withColumn("kind", row_kind())
-    counts = raw.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("loaded"),
-        *[F.count_if(F.col("kind") == k).alias(k) for k in ("blank", "missing_name", "missing_code", "job")],
-    )
-    hc = landing.header_check.select("file_id", "source_file", F.col("ok").alias("header_ok"))
-    out = hc.join(counts, "file_id", "left")
-    z = F.lit(0).cast("bigint")
-
-    def passing_only(c):
-        return F.when(F.col("header_ok"), F.coalesce(F.col(c), z)).otherwise(z)
-
-    return out.select(
-        "source_file", "header_ok",
-        F.coalesce(F.col("loaded"), z).alias("loaded"),
-        passing_only("blank").alias("blank"),
-        passing_only("missing_name").alias("missing_name"),
-        passing_only("missing_code").alias("missing_code"),
-        passing_only("job").alias("jobs"),
-    )
+    """Per landed workbook: header_ok, loaded, blank, missing_name, missing_code, jobs (zeros when empty).
+
+    Rows of workbooks that fail the header check are counted as loaded and not looked at further.
+    """
+    kinds = {"blank": "blank", "missing_name": "missing_name", "missing_code": "missing_code", "job": "jobs"}
+    counts = landing.rows.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("loaded"), *[F.count_if(F.col("kind") == k).alias(c) for k, c in kinds.items()])
+    passing = landing.passing.join(counts, "file_id", "left")
+    failing = data_row_counts(landing, landing.header_check.where("not ok").select("file_id", "source_file"))
+    zero = F.lit(0).cast("bigint")
+    return passing.select(
+        "source_file", F.lit(True).alias("header_ok"),
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("loaded", *kinds.values())],
+    ).unionByName(failing.select(
+        "source_file", F.lit(False).alias("header_ok"), F.col("rows").alias("loaded"), *[zero.alias(c) for c in kinds.values()],
+    ))

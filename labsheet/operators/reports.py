@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from labsheet.functions.cells import clean_cell, strip_ws
-from labsheet.operators.records import Landing
-from labsheet.sources.workbooks import FIRST_DATA_ROW
+from labsheet.operators.records import Landing, data_row_counts
 
 LONG = "bigint"
 
@@ -72,14 +71,6 @@ def blank_counts(landing: Landing) -> DataFrame:
     return landing.rows.where(F.col("kind") == "blank").groupBy("source_file").agg(F.count(F.lit(1)).alias("blank"))
 
 
-def data_row_counts(landing: Landing, workbooks: DataFrame) -> DataFrame:
-    """``workbooks`` with ``rows``, their number of data rows (zero without any); only their cells are counted."""
-    cells = landing.cells.where(F.col("sheet_row") >= FIRST_DATA_ROW).select("file_id", "sheet_row")
-    counts = (cells.join(workbooks.select("file_id"), "file_id", "left_semi").distinct()
-              .groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")))
-    return workbooks.join(counts, "file_id", "left").withColumn("rows", F.coalesce(F.col("rows"), F.lit(0).cast(LONG)))
-
-
 def fill_missing_columns(landing: Landing) -> DataFrame:
     """Per passing workbook, the optional fields whose header is absent, with its data-row count."""
     optional = F.array(*[F.struct(F.lit(f.field).alias("field"), F.lit(f.header).alias("header"))
