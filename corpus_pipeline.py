@@ -14,6 +14,10 @@ from labsheet.llm import byte_bpe, mixing, near_copies, personal_data, repetitio
 from labsheet.session import new_run_dir
 from labsheet.sources.tables import read_table
 
+# Documents count as near copies from four fifths of common shingles on. Signatures of such pairs agree less than at the
+# default limit, so more orders are searched and fewer agreeing values are asked for.
+NEAR_COPIES = near_copies.CopyRules(percent=80, orders=20, agreeing=78)
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that mostly repeat themselves."""
@@ -22,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, NEAR_COPIES)
 
 
 def personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
