@@ -1,28 +1,29 @@
 """Personal data in texts: direct identifiers by pattern, and terms that disclose them by co-occurrence.
 
 Direct identifiers (email and IP addresses, card and phone numbers) are found
-by pattern. A term near an identifier can give it away as well: when most
-texts that use a rare word also carry the same phone number, the word alone
-tells the number. How much a term ``t`` discloses an identifier ``e`` is
+by pattern. A term can give an identifier away as well: when most texts that
+use a rare word also carry the same phone number, the word alone tells the
+number, wherever it stands. How much a term ``t`` discloses an identifier ``e`` is
 measured by pointwise mutual information relative to the information that ``e``
 itself carries::
 
     disclosure(t, e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
 with probabilities counted over all texts. It is 1 when ``t`` never occurs
-without ``e``, and 0 when both are independent. Terms above the threshold are
-reported as spans and generalised when the text is cleaned.
+without ``e``, and 0 when both are independent. Every occurrence of a term above
+the threshold, in any text, is reported as a span and generalised when the text
+is cleaned.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labsheet.llm.words import WORD_PATTERN
-from labsheet.session import cut_lineage
+from labsheet.session import cut_lineage, stored
 from labsheet.sources.tables import read_table
 
 # Each pattern starts where a run of its first character class starts, or where the last match ended. That finds the
@@ -36,6 +37,9 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 TERM = "term"
 BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
+SPACES = r"[\x20\x09-\x0D]+"
+WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
+IS_TERM = "term != '' and not term rlike '[0-9@]'"
 SPAN = "struct<start:long,rank:int,end:long,kind:string>"
 
 
@@ -43,10 +47,10 @@ SPAN = "struct<start:long,rank:int,end:long,kind:string>"
 class DisclosureLimits:
     """When a term counts as disclosing an identifier.
 
-    ``context_words`` words on either side of an identifier are looked at. A
-    term must stand near the identifier in ``min_contexts`` different contexts,
-    so that copies of one text are no evidence, and disclose at least
-    ``threshold`` of the identifier's information.
+    A term must occur together with the identifier in ``min_contexts`` different
+    texts, or stand within ``context_words`` words of it in as many different
+    contexts, so that copies of one text are no evidence. It must disclose at
+    least ``threshold`` of the identifier's information.
     """
 
     context_words: int = 8
@@ -115,52 +119,91 @@ def with_identifiers(docs: DataFrame, text: str = "text", into: str = "identifie
     return docs.withColumn(into, F.array_sort(F.concat(*kinds))).drop(*kinds)
 
 
-def _contexts(found: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """A row ``(key, entity, context, term, start)`` for every word near a direct identifier."""
+def _pieces() -> Column:
+    """``array<struct<at,part>>``: the stretches of the text before, between and after its direct identifiers."""
+    def piece(i: Column) -> Column:
+        start = F.coalesce(F.get("identifiers", i - 1)["end"], F.lit(0))
+        end = F.coalesce(F.get("identifiers", i)["start"], F.length("text"))
+        return F.struct(start.cast("long").alias("at"), F.substring(
+            F.col("text"), (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int")).alias("part"))
+
+    return F.transform(F.sequence(F.lit(0), F.size("identifiers")), piece)
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """``(key, term)`` for each different word of a text that can be a term.
+
+    Words that hold a digit or an @ are identifiers themselves, or parts of one, and are left to the patterns.
+    """
+    parts = F.transform(_pieces(), lambda p: F.split(p["part"], SPACES, -1))
+    words = F.when(F.size("identifiers") == 0, F.split("text", SPACES, -1)).otherwise(F.flatten(parts))
+    return texts.select("key", F.explode(F.array_distinct(words)).alias("term")).where(IS_TERM)
+
+
+def _mentions(texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """A row ``(key, copy, entity, context, near)`` for every direct identifier; ``near`` has the words around it."""
     width = limits.context_words * 24  # characters that are cut out around an identifier before counting words
-    around = found.where(F.size("identifiers") > 0).select("key", "text", F.explode("identifiers").alias("s"))
+    around = texts.where(F.size("identifiers") > 0).select(
+        "key", "text", F.xxhash64("text").alias("copy"), F.explode("identifiers").alias("s"))
     around = around.select(
-        "key", F.expr("substring(text, int(s.start) + 1, int(s.end - s.start))").alias("entity"),
-        F.col("s.end").alias("end"),
-        F.greatest(F.col("s.start") - width, F.lit(0)).alias("from"),
+        "key", "copy", F.expr("substring(text, int(s.start) + 1, int(s.end - s.start))").alias("entity"),
         F.expr(f"substring(text, int(greatest(s.start - {width}, 0)) + 1, int(s.start - greatest(s.start - {width}, 0)))"
                ).alias("before"),
         F.expr(f"substring(text, int(s.end) + 1, {width})").alias("after"))
-    sides = F.array(
-        F.struct(F.col("before").alias("part"), F.col("from").alias("at"), F.lit(True).alias("left")),
-        F.struct(F.col("after").alias("part"), F.col("end").alias("at"), F.lit(False).alias("left")))
-    around = around.select("key", "entity", F.xxhash64("before", "after").alias("context"), F.explode(sides).alias("side"))
-    return (around.select("key", "entity", "context", "side.left", "side.at",
-                          _located(F.col("side.part"), WORD_PATTERN).alias("words"))
-            .select("key", "entity", "context", "at", F.explode(F.when(
-                F.col("left"), F.slice(F.reverse("words"), 1, limits.context_words)).otherwise(
-                F.slice("words", 1, limits.context_words))).alias("w"))
-            .select("key", "entity", "context", F.col("w.value").alias("term"),
-                    (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end")))
-
-
-def disclosing_terms(near: DataFrame, docs: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    before, after = (F.filter(F.split(side, SPACES, -1), lambda w: w != "") for side in ("before", "after"))
+    near = F.concat(F.slice(F.reverse(before), 1, limits.context_words), F.slice(after, 1, limits.context_words))
+    return around.select("key", "copy", "entity", F.xxhash64("before", "after").alias("context"), near.alias("near"))
+
+
+def disclosing_terms(mentions: DataFrame, texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """``(entity, term, disclosure)`` of all terms that disclose an identifier, counted over all texts.
 
-    Pairs without enough different contexts are dropped before the corpus is
-    counted. Terms that hold a digit or an @ are identifiers themselves, or
-    parts of one, and are left to the patterns.
+    Only identifiers that recur can have enough evidence, so only their texts
+    are paired with words. A term in too many texts can't reach the threshold,
+    however often it occurs with the identifier, and leaves before the pairs
+    are made.
     """
-    pairs = (near.where(~F.col("term").rlike("[0-9@]")).groupBy("entity", "term")
-             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("together"))
-             .where(F.col("contexts") >= limits.min_contexts))
-    entities = near.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", -1)))
-                        .alias("term")).where("term != ''")
-    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
-    p_entity = F.col("with_entity") / F.col("total")
+    total = texts.agg(F.count(F.lit(1)).alias("total"))
+    enough = limits.min_contexts
+    entities = (mentions.groupBy("entity").agg(
+        F.count_distinct("key").alias("with_entity"), F.count_distinct("copy").alias("copies"),
+        F.count_distinct("context").alias("contexts"))
+        .where((F.col("copies") >= enough) | (F.col("contexts") >= enough)).join(F.broadcast(total))  # one row
+        .where("with_entity < total"))
+    # disclosure >= threshold, solved for the number of texts with the term if all texts of the identifier have it
+    most = F.col("with_entity") * F.pow(F.col("total") / F.col("with_entity"), F.lit(1 - limits.threshold)) * (1 + 1e-9)
+    recurring = cut_lineage(mentions.select("key", "copy", "entity").distinct().join(
+        entities.select("entity", "with_entity", "total", most.alias("most")), "entity"))
+    rare = (_words(texts).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+            .join(F.broadcast(recurring.agg(F.max("most").alias("limit"))), F.col("with_term") <= F.col("limit")))
+    held = _words(texts.join(recurring.select("key").distinct(), "key", "left_semi"))
+    pairs = (held.join(rare.select("term", "with_term"), "term").join(recurring, "key").where("with_term <= most")
+             .groupBy("entity", "term", "with_entity", "with_term", "total")
+             .agg(F.count_distinct("key").alias("together"), F.count_distinct("copy").alias("copies")))
+    near = (mentions.select("entity", "context", F.explode("near").alias("term")).where(IS_TERM)
+            .groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= enough))
     shared = F.col("together") * F.col("total") / (F.col("with_entity") * F.col("with_term"))
-    return (pairs.join(entities, "entity").join(terms, "term").join(F.broadcast(total))  # one row
-            .where("with_entity < total").withColumn("disclosure", F.log(shared) / -F.log(p_entity))
+    return (pairs.join(near, ["entity", "term"], "left")
+            .where((F.col("copies") >= enough) | F.col("contexts").isNotNull())
+            .withColumn("disclosure", F.log(shared) / -F.log(F.col("with_entity") / F.col("total")))
             .where(F.col("disclosure") >= limits.threshold).select("entity", "term", "disclosure"))
 
 
+def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(key, terms)``: the spans of all occurrences of the given terms, for each text that has any."""
+    keys = _words(texts).join(terms, "term", "left_semi").select("key").distinct()
+    pieces = (texts.join(keys, "key", "left_semi").dropDuplicates(["key"])
+              .select("key", F.posexplode(_pieces()).alias("piece", "p")))
+    # Each run is a word with the space after it, so the lengths of the runs before it tell where it starts.
+    runs = pieces.select("key", "piece", "p.at", F.posexplode(F.split("p.part", WORD_START, -1)).alias("n", "run"))
+    earlier = Window.partitionBy("key", "piece").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("at") + F.coalesce(F.sum(F.length("run")).over(earlier), F.lit(0))
+    words = runs.select("key", start.alias("start"), F.regexp_extract("run", WORD_PATTERN, 0).alias("term"))
+    span = F.struct("start", F.lit(len(KINDS)).alias("rank"), (F.col("start") + F.length("term")).alias("end"),
+                    F.lit(TERM).alias("kind"))
+    return words.join(terms, "term", "left_semi").groupBy("key").agg(F.collect_list(span).alias("terms"))
+
+
 def find_personal_data(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits()) -> DataFrame:
     """All columns of ``docs`` and ``spans``, every span of personal data in the text, ordered by start and kind.
 
@@ -172,13 +215,12 @@ def find_personal_data(docs: DataFrame, limits: DisclosureLimits = DisclosureLim
     names = [{"doc_id": "doc_id", "text": "text"}.get(c, f"column {i}") for i, c in enumerate(docs.columns)]
     key = F.xxhash64("doc_id", "text")  # equal rows share a key, and with it equal spans
     own = docs.toDF(*names).withColumn("key", key)
-    near = cut_lineage(_contexts(with_identifiers(own.select("key", "text")), limits))
-    terms = (near.join(disclosing_terms(near, docs, limits), ["entity", "term"]).groupBy("key").agg(
-        F.collect_set(F.struct(F.col("start").alias("start"), F.lit(len(KINDS)).alias("rank"), F.col("end").alias("end"),
-                               F.lit(TERM).alias("kind"))).alias("terms")))
+    texts = with_identifiers(own.select("key", F.coalesce("text", F.lit("")).alias("text")))
+    mentions = cut_lineage(_mentions(texts, limits))
+    terms = stored(disclosing_terms(mentions, texts, limits).select("term").distinct(), "terms")
     apart = F.filter(F.coalesce("terms", F.array().cast(f"array<{SPAN}>")), lambda t: ~F.exists(
         "identifiers", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return (with_identifiers(own).join(terms, "key", "left")
+    return (with_identifiers(own).join(_term_spans(texts, terms), "key", "left")
             .withColumn("all spans", F.array_sort(F.concat("identifiers", apart)))
             .select(*names, "all spans").toDF(*docs.columns, "spans"))
 

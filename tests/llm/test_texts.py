@@ -147,6 +147,26 @@ def test_disclosing_terms(spark):
     assert terms == {"Zorro"}
 
 
+def test_disclosing_terms_are_found_and_marked_anywhere(spark):
+    """Made-up letters that name their writer at the top and end with one phone number; other texts only have the name."""
+    rng = random.Random(5)
+    filler = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(40)]
+
+    def some(n):
+        return " ".join(rng.choices(filler, k=n))
+
+    texts = [some(30) for _ in range(80)]
+    texts += [f"\tZorro  é {some(40)}\nZorro {some(30)} phone +1 (017) 555-7713" for _ in range(6)]
+    texts += [f"{some(12)} Zorro", f"Zorro+1 (017) 555-9999 {some(5)}"]
+    rows = [(i, t, "", "", 0, "", "") for i, t in enumerate(texts)]
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.spans if s.kind == "term"]
+             for r in find_personal_data(frame(spark, rows + rows[80:81])).collect()}
+    assert [found[i].count("Zorro") for i in range(80, 88)] == [2] * 6 + [1, 1]
+    assert {t for terms in found.values() for t in terms} == {"Zorro", "phone", "é"}
+    clean = {r.doc_id: r.text for r in generalise_personal_data(frame(spark, rows)).collect()}
+    assert not any("Zorro" in t for t in clean.values()) and clean[86].endswith(" <term>")
+
+
 def test_quality_vote_on_held_out_texts(spark):
     rng = random.Random(8)
     rows, labels = [], []
