@@ -130,32 +130,49 @@ def _pieces() -> Column:
     return F.transform(F.sequence(F.lit(0), F.size("identifiers")), piece)
 
 
-def _words(texts: DataFrame) -> DataFrame:
+def _words(texts: DataFrame, marked: DataFrame) -> DataFrame:
     """``(key, term)`` for each different word of a text that can be a term.
 
-    Words that hold a digit or an @ are identifiers themselves, or parts of one, and are left to the patterns.
+    Words that hold a digit or an @ are identifiers themselves, or parts of one, and are left to the patterns. What
+    is written together with an identifier is a word as well; ``marked`` has those of the texts with identifiers.
     """
-    parts = F.transform(_pieces(), lambda p: F.split(p["part"], SPACES, -1))
-    words = F.when(F.size("identifiers") == 0, F.split("text", SPACES, -1)).otherwise(F.flatten(parts))
-    return texts.select("key", F.explode(F.array_distinct(words)).alias("term")).where(IS_TERM)
+    words = texts.select("key", F.explode(F.array_distinct(F.split("text", SPACES, -1))).alias("term"))
+    parts = F.flatten(F.transform(_pieces(), lambda p: F.split(p["part"], SPACES, -1)))
+    attached = marked.select("key", F.explode(F.array_except(parts, F.split("text", SPACES, -1))).alias("term"))
+    return words.union(attached).where(IS_TERM)
 
 
-def _mentions(texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
+def _beside(left: bool, n_words: int) -> Column:
+    """A stretch of the text on one side of the identifier ``s`` that holds its ``n_words`` nearest words whole.
+
+    Short stretches are tried first, as most do, and the whole side last.
+    """
+    def cut(width: int) -> Column:
+        if left:
+            start = f"int(greatest(s.start - {width}, 0))"
+            part, reaches_end = F.expr(f"substring(text, {start} + 1, int(s.start) - {start})"), F.col("s.start") <= width
+        else:
+            part = F.expr(f"substring(text, int(s.end) + 1, {width})")
+            reaches_end = F.length(part) < width
+        return F.when(reaches_end | (F.regexp_count(part, F.lit(WORD_PATTERN)) > n_words), part)
+
+    side = "substring(text, 1, int(s.start))" if left else "substring(text, int(s.end) + 1)"
+    return F.coalesce(*[cut(n_words * 24 * 16 ** i) for i in range(3)], F.expr(side))
+
+
+def _mentions(marked: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """A row ``(key, copy, entity, context, near)`` for every direct identifier; ``near`` has the words around it."""
-    width = limits.context_words * 24  # characters that are cut out around an identifier before counting words
-    around = texts.where(F.size("identifiers") > 0).select(
+    around = marked.select(
         "key", "text", F.xxhash64("text").alias("copy"), F.explode("identifiers").alias("s"))
     around = around.select(
         "key", "copy", F.expr("substring(text, int(s.start) + 1, int(s.end - s.start))").alias("entity"),
-        F.expr(f"substring(text, int(greatest(s.start - {width}, 0)) + 1, int(s.start - greatest(s.start - {width}, 0)))"
-               ).alias("before"),
-        F.expr(f"substring(text, int(s.end) + 1, {width})").alias("after"))
+        _beside(True, limits.context_words).alias("before"), _beside(False, limits.context_words).alias("after"))
     before, after = (F.filter(F.split(side, SPACES, -1), lambda w: w != "") for side in ("before", "after"))
     near = F.concat(F.slice(F.reverse(before), 1, limits.context_words), F.slice(after, 1, limits.context_words))
     return around.select("key", "copy", "entity", F.xxhash64("before", "after").alias("context"), near.alias("near"))
 
 
-def disclosing_terms(mentions: DataFrame, texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
+def disclosing_terms(texts: DataFrame, marked: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """``(entity, term, disclosure)`` of all terms that disclose an identifier, counted over all texts.
 
     Only identifiers that recur can have enough evidence, so only their texts
@@ -163,6 +180,7 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame, limits: DisclosureLi
     however often it occurs with the identifier, and leaves before the pairs
     are made.
     """
+    mentions = cut_lineage(_mentions(marked, limits))
     total = texts.agg(F.count(F.lit(1)).alias("total"))
     enough = limits.min_contexts
     entities = (mentions.groupBy("entity").agg(
@@ -174,9 +192,10 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame, limits: DisclosureLi
     most = F.col("with_entity") * F.pow(F.col("total") / F.col("with_entity"), F.lit(1 - limits.threshold)) * (1 + 1e-9)
     recurring = cut_lineage(mentions.select("key", "copy", "entity").distinct().join(
         entities.select("entity", "with_entity", "total", most.alias("most")), "entity"))
-    rare = (_words(texts).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    rare = (_words(texts, marked).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
             .join(F.broadcast(recurring.agg(F.max("most").alias("limit"))), F.col("with_term") <= F.col("limit")))
-    held = _words(texts.join(recurring.select("key").distinct(), "key", "left_semi"))
+    own = marked.join(recurring.select("key").distinct(), "key", "left_semi")
+    held = _words(own, own)
     pairs = (held.join(rare.select("term", "with_term"), "term").join(recurring, "key").where("with_term <= most")
              .groupBy("entity", "term", "with_entity", "with_term", "total")
              .agg(F.count_distinct("key").alias("together"), F.count_distinct("copy").alias("copies")))
@@ -189,10 +208,10 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame, limits: DisclosureLi
             .where(F.col("disclosure") >= limits.threshold).select("entity", "term", "disclosure"))
 
 
-def _term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
+def _term_spans(texts: DataFrame, marked: DataFrame, terms: DataFrame) -> DataFrame:
     """``(key, terms)``: the spans of all occurrences of the given terms, for each text that has any."""
-    keys = _words(texts).join(terms, "term", "left_semi").select("key").distinct()
-    pieces = (texts.join(keys, "key", "left_semi").dropDuplicates(["key"])
+    keys = stored(_words(texts, marked).join(terms, "term", "left_semi").select("key").distinct(), "texts-with-terms")
+    pieces = (with_identifiers(texts.join(keys, "key", "left_semi").dropDuplicates(["key"]))
               .select("key", F.posexplode(_pieces()).alias("piece", "p")))
     # Each run is a word with the space after it, so the lengths of the runs before it tell where it starts.
     runs = pieces.select("key", "piece", "p.at", F.posexplode(F.split("p.part", WORD_START, -1)).alias("n", "run"))
@@ -215,12 +234,12 @@ def find_personal_data(docs: DataFrame, limits: DisclosureLimits = DisclosureLim
     names = [{"doc_id": "doc_id", "text": "text"}.get(c, f"column {i}") for i, c in enumerate(docs.columns)]
     key = F.xxhash64("doc_id", "text")  # equal rows share a key, and with it equal spans
     own = docs.toDF(*names).withColumn("key", key)
-    texts = with_identifiers(own.select("key", F.coalesce("text", F.lit("")).alias("text")))
-    mentions = cut_lineage(_mentions(texts, limits))
-    terms = stored(disclosing_terms(mentions, texts, limits).select("term").distinct(), "terms")
+    texts = own.select("key", F.coalesce("text", F.lit("")).alias("text"))
+    marked = stored(with_identifiers(texts).where(F.size("identifiers") > 0), "texts-with-identifiers")
+    terms = stored(disclosing_terms(texts, marked, limits).select("term").distinct(), "terms")
     apart = F.filter(F.coalesce("terms", F.array().cast(f"array<{SPAN}>")), lambda t: ~F.exists(
         "identifiers", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return (with_identifiers(own).join(_term_spans(texts, terms), "key", "left")
+    return (with_identifiers(own).join(_term_spans(texts, marked, terms), "key", "left")
             .withColumn("all spans", F.array_sort(F.concat("identifiers", apart)))
             .select(*names, "all spans").toDF(*docs.columns, "spans"))
 

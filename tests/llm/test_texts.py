@@ -167,6 +167,16 @@ def test_disclosing_terms_are_found_and_marked_anywhere(spark):
     assert not any("Zorro" in t for t in clean.values()) and clean[86].endswith(" <term>")
 
 
+@pytest.mark.parametrize("length", [150, 5000, 60000])
+def test_words_near_an_identifier_count_behind_long_words(spark, length):
+    """Made-up text that gives one address three times, each time with a long link between it and the same name."""
+    links = ["".join(random.Random(i).choices("abcdefgh", k=length)) for i in range(6)]
+    text = (" other text" * 8 + " ").join(f"Zorro {links[i]} z@mail.example.com {links[i + 3]} Diego" for i in range(3))
+    rows = [(0, text, "", "", 0, "", "")] + [(i, "other text", "", "", 0, "", "") for i in range(1, 30)]
+    spans = {r.doc_id: r.spans for r in find_personal_data(frame(spark, rows)).collect()}
+    assert [text[s.start:s.end] for s in spans[0] if s.kind == "term"] == ["Zorro", "Diego"] * 3
+
+
 def test_quality_vote_on_held_out_texts(spark):
     rng = random.Random(8)
     rows, labels = [], []
