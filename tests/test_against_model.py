@@ -4,7 +4,7 @@ import pytest
 
 from labsheet import catalog
 from sequential_model import Model, is_empty
-from conftest import data_dir
+from landed import data_dir
 
 SCALES = ["sf0.001", "odd"]
 

@@ -2,7 +2,7 @@
 
 from labsheet.operators.records import Landing
 from labsheet.sources.tables import load_tables
-from conftest import data_dir
+from landed import data_dir
 
 
 def test_cells_are_shuffled_once_without_broadcasts(spark):

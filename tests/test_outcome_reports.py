@@ -8,7 +8,7 @@ import pytest
 
 from labsheet import catalog
 from sequential_model import Model, clean, is_empty
-from conftest import data_dir
+from landed import data_dir
 
 SCALES = ["sf0.001", "odd"]
 LEVEL = {"missing_name": "WARNING", "missing_code": "WARNING", "exists": "INFO", "duplicate_in_run": "INFO"}

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from labsheet import catalog
-from conftest import data_dir
+from landed import data_dir
 from sequential_model import Model
 
 

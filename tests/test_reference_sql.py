@@ -9,7 +9,7 @@ import pytest
 from labsheet import catalog
 from labsheet.sources.tables import TABLE_NAMES, table_path
 from labsheet.sql import reference_queries
-from conftest import data_dir
+from landed import data_dir
 
 SCALES = ["sf0.001", "odd"]
 QUERIES = reference_queries()

@@ -9,7 +9,7 @@ import pytest
 from labsheet import catalog
 from labsheet.operators.ancestry import ancestors
 from sequential_model import Model, clean
-from conftest import data_dir
+from landed import data_dir
 
 OBJECTS = "perm_id string, path string, code string, collection string, object_type string, parents array<string>"
 

@@ -20,7 +20,7 @@ from labsheet.operators.records import Landing
 from labsheet.plans import importer
 from labsheet.sources.tables import load_tables
 from sequential_model import Model, is_empty
-from conftest import data_dir
+from landed import data_dir
 
 ROLES = ("resin", "substrate")
 TYPES = {"resin": "RESIN", "substrate": "SUBSTRATE"}
