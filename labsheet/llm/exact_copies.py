@@ -21,7 +21,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsheet.session import new_run_dir
+from labsheet.llm.key_filter import rows_with_keys
+from labsheet.session import new_run_dir, stored
 from labsheet.sources.tables import read_if_written, table_path
 
 SPACES = " \t\n\v\f\r"
@@ -34,6 +35,8 @@ STATE = {
     # Changes are uploaded instead of whole files of the store, and all stores of an executor share bounded memory.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise each store reserves 4 MB of disk before it holds anything.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -98,26 +101,25 @@ def group_exact_copies(spark: SparkSession, path: str, run: str, digest: Callabl
     texts, and texts of white space only, are equal. Rows that repeat an id are documents of their own and ``kept`` is
     true for one of them. An id comes before none. Other columns are ignored.
     """
-    latest = (read_if_written(spark, f"{run}/hits", f"digest string, first {FIRST}, n long, batch int")
-              .groupBy("digest").agg(F.max_by("first", "n").alias("first"), F.max("n").alias("n")))
-    docs = spark.read.parquet(path).select(
-        "doc_id", _first().alias("own"), without_spaces().alias("bare")).withColumn("hit", digest(F.col("bare")))
-    hits = latest.withColumnRenamed("digest", "hit")
+    hits = stored(read_if_written(spark, f"{run}/hits", f"digest string, first {FIRST}, n long, batch int")
+                  .groupBy(F.col("digest").alias("hit")).agg(F.max_by("first", "n").alias("first"), F.max("n").alias("n")),
+                  "latest-hits")
+    bare = without_spaces()
+    docs = spark.read.parquet(path).select("doc_id", _first().alias("own"), bare.alias("bare"), digest(bare).alias("hit"),
+                                           sha256(bare).alias("text_sha256"))
     remembered = F.bool_or(F.col("own.place") == F.col("first.place"))
-    texts = docs.join(hits, "hit").groupBy("hit", "bare").agg(
-        remembered.alias("remembered"), F.min("own").alias("first"), F.count(F.lit(1)).alias("n"))
-    others = texts.where("not remembered").select("hit").distinct()
-    own = docs
-    if not others.isEmpty():  # different texts share a digest: their groups are told apart by the texts themselves
-        split = texts.join(others, "hit", "left_semi").select(
-            "hit", "bare", F.col("first").alias("own_first"), F.col("n").alias("own_n"))
-        own = docs.join(split, ["hit", "bare"], "left")
-    else:
-        own = docs.withColumn("own_first", F.lit(None).cast(FIRST)).withColumn("own_n", F.lit(None).cast("long"))
+    texts = rows_with_keys(docs, "hit", hits.select("hit")).join(hits, "hit").groupBy("hit", "bare").agg(
+        remembered.alias("remembered"), F.min("own").alias("own_first"), F.count(F.lit(1)).alias("own_n"))
+    others = stored(texts.where("not remembered").select("hit").distinct(), "shared-digests")
+    if others.isEmpty():
+        own = docs.drop("bare").withColumns({"own_first": F.lit(None).cast(FIRST), "own_n": F.lit(None).cast("long")})
+    else:  # different texts share a digest: their groups are told apart by the texts themselves
+        split = texts.join(others, "hit", "left_semi").drop("remembered")
+        own = docs.join(split, ["hit", "bare"], "left").drop("bare")
     stays = F.coalesce("own_first", "first", "own")
     return own.join(hits, "hit", "left").select(
         "doc_id", stays["doc_id"].alias("keep_id"), F.coalesce("own_n", "n", F.lit(1)).cast("long").alias("group_size"),
-        (stays["place"] == F.col("own.place")).alias("kept"), sha256(F.col("bare")).alias("text_sha256"))
+        (stays["place"] == F.col("own.place")).alias("kept"), "text_sha256")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
