@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labsheet.llm.key_filter import rows_with_keys
 from labsheet.llm.words import WORD_PATTERN
 from labsheet.session import cut_lineage, stored
 from labsheet.sources.tables import read_table
@@ -95,8 +96,18 @@ def _located(text: Column, pattern: str) -> Column:
         one = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.cast("long").alias("at"), F.concat(done["all"], F.array(one)).alias("all"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("at"), none.alias("all")), step,
-                       lambda done: done["all"])
+    def join(done: Column, part: Column) -> Column:
+        own = F.aggregate(part, F.struct(done["at"].alias("at"), none.alias("all")), step)
+        return F.struct(own["at"].alias("at"), F.concat(done["all"], F.array(own["all"])).alias("all"))
+
+    def located(pairs: Column) -> Column:
+        # An array that grows is copied with every match, so long texts are gone through in parts of few matches each.
+        size = F.ceil(F.sqrt(F.size(pairs) + 1)).cast("int")
+        parts = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.slice(pairs, i * size + 1, size))
+        return F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), F.array(none).alias("all")), join,
+                           lambda done: F.flatten(done["all"]))
+
+    return F.get(F.transform(F.array(pairs), located), F.lit(0))  # so that the matches are found once
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -211,7 +222,7 @@ def disclosing_terms(texts: DataFrame, marked: DataFrame, limits: DisclosureLimi
 def _term_spans(texts: DataFrame, marked: DataFrame, terms: DataFrame) -> DataFrame:
     """``(key, terms)``: the spans of all occurrences of the given terms, for each text that has any."""
     keys = stored(_words(texts, marked).join(terms, "term", "left_semi").select("key").distinct(), "texts-with-terms")
-    pieces = (with_identifiers(texts.join(keys, "key", "left_semi").dropDuplicates(["key"]))
+    pieces = (with_identifiers(rows_with_keys(texts, "key", keys).dropDuplicates(["key"]))
               .select("key", F.posexplode(_pieces()).alias("piece", "p")))
     # Each run is a word with the space after it, so the lengths of the runs before it tell where it starts.
     runs = pieces.select("key", "piece", "p.at", F.posexplode(F.split("p.part", WORD_START, -1)).alias("n", "run"))
