@@ -1,9 +1,9 @@
 """Main text of web pages, found by scoring the element tree.
 
 The parser builds a light element tree and leaves out elements that never hold
-main text: scripts, styles, navigation, footers, sidebars, forms, and elements
-whose class or id names an advert, a menu, a notice or reader comments. Each
-text block then passes points to its ancestors: for its length and its commas,
+main text, such as scripts, styles, navigation and footers. Elements whose class
+or id names an advert, a menu, a notice or reader comments go too, unless the
+main text itself stands in them. Each text block then passes points to its ancestors: for its length and its commas,
 halved with each level. Points of an element are discounted by the share of its
 text that stands in links. The element with the most points is the main
 container. Siblings that score well enough beside it are kept too, as some
@@ -23,13 +23,14 @@ from labsheet.llm.batches import map_rows
 from labsheet.sources.tables import read_table
 
 # Elements whose content is never main text.
-LEFT_OUT = frozenset("""head script style noscript template nav footer aside form button select textarea
+LEFT_OUT = frozenset("""head script style noscript template nav footer aside button select textarea
     iframe object svg canvas audio video dialog menu""".split())
-# Words of a class, id or role that mark an element as no main text.
+# Words of a class, id or role that mark an element as no main text, as long as the main text isn't in it.
 MARKED_OUT = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar
     navigation newsletter notice popup promo promotion related respond share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
+REPLIES = frozenset("comment comments disqus respond".split())  # such a part can be longer than the article
 # Elements that flow inside a block of text; every other element starts a new block.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
@@ -54,10 +55,12 @@ SIBLING_SHARE = 0.2
 class Element:
     """An element of the tree: ``order`` gives its place, ``last`` the last place inside it."""
 
-    __slots__ = ("tag", "parent", "order", "last", "points", "letters", "linked", "out", "link")
+    __slots__ = ("tag", "parent", "order", "last", "points", "letters", "linked", "out", "link", "marks", "marked")
 
-    def __init__(self, tag: str, parent: "Element | None", order: int, out: bool):
+    def __init__(self, tag: str, parent: "Element | None", order: int, out: bool, marks: frozenset[str] = frozenset()):
         self.tag, self.parent, self.order, self.last, self.out = tag, parent, order, order, out
+        self.marks = marks
+        self.marked = self if marks else parent.marked if parent else None  # the nearest marked element around it
         self.points, self.letters, self.linked = 0.0, 0, 0
         self.link = tag == "a" or bool(parent and parent.link)
 
@@ -66,21 +69,49 @@ class Element:
         return self.points * (1 - self.linked / self.letters) if self.letters else 0.0
 
 
-def _marked_out(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in LEFT_OUT:
-        return True
+def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
+    """The words that mark an element as no main text."""
+    if tag == "form":
+        return frozenset([tag])
     if tag == "header":  # a page's header; an article's own header holds its headline
         while parent and parent.tag not in ARTICLES:
             parent = parent.parent
-        return parent is None
+        return frozenset([tag] if parent is None else [])
     if tag in ARTICLES or tag == "body" or not attributes.strip(" /"):
-        return False
-    return any(part.lower() in MARKED_OUT
-               for value in _NAMES.findall(attributes) for part in _PARTS.findall("".join(value)))
+        return frozenset()
+    return MARKED_OUT.intersection(part.lower() for value in _NAMES.findall(attributes)
+                                   for part in _PARTS.findall("".join(value)))
 
 
-def parse_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
-    """All elements in page order, and the text blocks, each with the element it stands in."""
+def _without_clutter(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside marked elements, unless a marked element turns out to hold the main text itself.
+
+    A word such as "sidebar" may name what an element holds or only the layout around the article. The text that stands
+    directly in the marked element decides, against all text outside marked ones.
+    """
+    own: Counter[Element | None] = Counter()
+    for owner, text, linked in blocks:
+        own[owner.marked] += len(text) - linked
+    if own.total() == own[None]:
+        return blocks
+    headed = {e.marked for e in elements if e.tag in ("h1", "main")}
+    around_replies = {e.parent.marked for e in elements if e.parent and e.marks & REPLIES}
+    for element in sorted((e for e in own if e), key=lambda e: e.order):
+        held, rest = own[element], own[None]
+        replies = element.marks & REPLIES and element not in around_replies
+        if held and (not rest or (element in headed and held > rest) or (not replies and held > 10 * rest)):
+            own[None] += held
+            around = element
+            while around:
+                around.marks = frozenset()
+                around = around.parent
+    for element in elements:
+        element.out = bool(element.marks) or bool(element.parent and element.parent.out)
+    return [block for block in blocks if not block[0].out]
+
+
+def parse_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
+    """All elements in page order, and the text blocks: the element each stands in, its text and its letters in links."""
     root = Element("", None, 0, False)
     elements, blocks, stack, open_tags = [root], [], [root], Counter()
     held: list[str] = []
@@ -93,8 +124,7 @@ def parse_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                 owner = stack[-1]
                 while owner.tag in INLINE:
                     owner = owner.parent
-                _pass_points(owner, text, min(linked, len(text)))
-                blocks.append((owner, text))
+                blocks.append((owner, text, min(linked, len(text))))
             held.clear()
             linked = 0
 
@@ -144,7 +174,7 @@ def parse_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         if tag in EMPTY:
             continue
         parent = stack[-1]
-        element = Element(tag, parent, len(elements), parent.out or _marked_out(tag, attributes, parent))
+        element = Element(tag, parent, len(elements), parent.out or tag in LEFT_OUT, _marks(tag, attributes, parent))
         elements.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
@@ -180,11 +210,14 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     elements, blocks = parse_blocks(page)
+    blocks = _without_clutter(elements, blocks)
     if not blocks:
         return ""
+    for owner, text, linked in blocks:
+        _pass_points(owner, text, linked)
     scored = [e for e in elements if e.points > 0 and not e.out]
     if not scored:
-        return "\n".join(text for _, text in blocks)
+        return "\n".join(text for _, text, _ in blocks)
     best = max(scored, key=lambda e: (e.score * (2 if e.tag in ARTICLES else 1), -e.order))
     around = best.parent
     while around is not None and around.tag and around.tag not in ARTICLES:
@@ -193,7 +226,7 @@ def main_text(page: str | None) -> str:
         best = around
     kept = [best] + [e for e in scored if e.parent is best.parent and e is not best and e.tag not in INLINE
                      and e.score >= max(3, SIBLING_SHARE * best.score) and e.linked * 2 < e.letters]
-    return "\n".join(text for owner, text in blocks if any(e.order <= owner.order <= e.last for e in kept))
+    return "\n".join(text for owner, text, _ in blocks if any(e.order <= owner.order <= e.last for e in kept))
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
