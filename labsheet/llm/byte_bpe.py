@@ -18,20 +18,21 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsheet.llm.batches import map_rows
+from labsheet.llm.batches import map_rows, with_column_of
 from labsheet.sources.tables import read_table
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED = 300_000  # pieces whose encoding a Python worker remembers
 REMEMBERED_BYTES = 64  # longest piece that is remembered
-ENCODE_LEAF = 16  # bytes that are encoded directly
+SHORT = 100  # bytes up to which a plain search for the next pair is faster
+ENCODE_LEAF = 1024  # bytes that are encoded directly
 DECODE_LEAF = 1024  # tokens that are decoded directly
 
 
@@ -46,7 +47,9 @@ class BytePairCodec:
         self.seams: dict[bytes, tuple[int, ...]] = {}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
-        """Encode a short byte string directly: merge the neighbours of lowest rank until none can merge."""
+        """Encode a byte string directly: merge the neighbours of lowest rank, the first of equals, until none can merge."""
+        if len(data) > SHORT:
+            return self._merge_long(data)
         find, none = self.ranks.get, len(self.ranks)
         parts = [data[i:i + 1] for i in range(len(data))]
         pairs = [find(data[i:i + 2], none) for i in range(len(data) - 1)]
@@ -60,6 +63,29 @@ class BytePairCodec:
                 pairs[at - 1] = find(parts[at - 1] + parts[at], none)
         return tuple(map(self.ranks.__getitem__, parts))
 
+    def _merge_long(self, data: bytes) -> tuple[int, ...]:
+        """The same with a heap of pairs, whose work grows little faster than the string."""
+        find, n = self.ranks.get, len(data)
+        parts: list[bytes] = [data[i:i + 1] for i in range(n)]
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        pairs = [(rank, i, 2) for i in range(n - 1) if (rank := find(data[i:i + 2])) is not None]
+        heapify(pairs)
+        while pairs:
+            _, at, size = heappop(pairs)
+            right = after[at]
+            if right == n or not parts[at] or len(parts[at]) + len(parts[right]) != size:
+                continue  # one of the two has merged since
+            parts[at], parts[right] = parts[at] + parts[right], b""
+            after[at] = after[right]
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < n:
+                    both = parts[left] + parts[after[left]]
+                    if (rank := find(both)) is not None:
+                        heappush(pairs, (rank, left, len(both)))
+        return tuple(self.ranks[p] for p in parts if p)
+
     def _window(self, data: bytes) -> tuple[int, ...]:
         found = self.seams.get(data)
         if found is None:
@@ -81,7 +107,7 @@ class BytePairCodec:
             right_stable = j == len(right) or window[-1] == right[j - 1]
             if left_stable and right_stable:
                 return [*left[:-i], *window, *right[j:]]
-            i, j = i if left_stable else 2 * i, j if right_stable else 2 * j
+            i, j = i if left_stable else 4 * i, j if right_stable else 4 * j
 
     def encode_piece(self, data: bytes) -> list[int]:
         """The encoding of one piece of the split pattern."""
@@ -133,16 +159,17 @@ def codec_source(spark: SparkSession, ranks_file: str | None = None) -> Callable
 
 def encode_texts(docs: DataFrame, text: str = "text", into: str = "token_ids", ranks_file: str | None = None
                  ) -> DataFrame:
-    """Add the token ids of each text. A null or empty text has none; very long texts are encoded whole."""
+    """Add the token ids of each text, in place of a column of that name.
+
+    A null or empty text has none; very long texts are encoded whole. Rows are independent.
+    """
     codec = codec_source(docs.sparkSession, ranks_file)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[str | None], list[int]]:
         own = codec()
-        for texts in batches:
-            yield pd.Series([own.encode(t) if t else [] for t in texts], dtype=object)
+        return lambda value: own.encode(value) if value else []
 
-    return docs.withColumn(into, encode(text))
+    return with_column_of(docs, text, into, "array<int>", start)
 
 
 def decode_ids(docs: DataFrame, ids: str = "token_ids", into: str = "decoded", ranks_file: str | None = None
@@ -150,13 +177,11 @@ def decode_ids(docs: DataFrame, ids: str = "token_ids", into: str = "decoded", r
     """Add the bytes that the token ids stand for. Null ids give no bytes."""
     codec = codec_source(docs.sparkSession, ranks_file)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[list[int] | None], bytes]:
         own = codec()
-        for rows in batches:
-            yield pd.Series([own.decode(r.tolist()) if r is not None else b"" for r in rows], dtype=object)
+        return lambda value: own.decode(value or [])
 
-    return docs.withColumn(into, decode(ids))
+    return with_column_of(docs, ids, into, "binary", start)
 
 
 def token_digests(docs: DataFrame) -> DataFrame:

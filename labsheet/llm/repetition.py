@@ -13,11 +13,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from labsheet.llm.batches import map_rows
+from labsheet.llm.batches import map_rows, rows_where
 from labsheet.llm.words import covered, hashed_words, rolling_hashes
 from labsheet.sources.tables import read_table
 
@@ -122,14 +120,11 @@ def keep_good_documents(docs: DataFrame, limits: RepetitionLimits = RepetitionLi
     """The documents that pass the rules, with all their columns.
 
     The verdict is computed beside the text, without a join, so that documents
-    with equal or null ids are each judged on their own text.
+    with equal or null ids are each judged on their own text. Null and empty
+    texts go, and an empty table stays empty.
     """
     def passed(text: str | None) -> bool:
         n, _, _, _, repeat_words, worst = measure(text, limits)
         return n >= limits.min_words and 100 * repeat_words <= limits.max_repeat_words_percent * n and worst <= 1
 
-    @F.pandas_udf("boolean")
-    def passes(texts: pd.Series) -> pd.Series:
-        return pd.Series([passed(t) for t in texts], dtype=bool)
-
-    return docs.where(passes("text"))
+    return rows_where(docs, "text", passed)

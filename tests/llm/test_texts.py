@@ -11,7 +11,8 @@ import tiktoken
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from labsheet.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, read_ranks, token_digests
+from labsheet.llm.byte_bpe import (SPLIT_PATTERN, BytePairCodec, decode_ids, encode_texts, read_ranks,
+                                   token_digests)
 from labsheet.llm.mixing import MixPlan, mix_sources, mixed_corpus
 from labsheet.llm.neighbour_quality import fit_vote, score_texts
 from labsheet.llm.page_text import extract_main_text, main_text
@@ -49,6 +50,23 @@ def test_token_digests(spark):
         assert r.decoded_sha256 == hashlib.sha256(text[r.doc_id].encode()).hexdigest()
 
 
+def test_long_pieces():
+    """Runs that the split pattern doesn't cut are encoded whole."""
+    for text in ("-" * 20_000, "ab" * 8000, "x" * 101, " " * 3000 + "a"):
+        assert CODEC.encode(text) == LIBRARY.encode_ordinary(text)
+
+
+def test_encode_and_decode_columns(spark):
+    rows = corpus()
+    docs = frame(spark, rows)
+    ids = encode_texts(docs, into="rank")
+    assert ids.columns == [*(c for c in docs.columns if c != "rank"), "rank"]
+    back = decode_ids(ids, "rank").collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in back} == {r[0]: r[1] or "" for r in rows}
+    assert all(r["rank"] == LIBRARY.encode_ordinary(r.text or "") for r in back)
+    assert encode_texts(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
 SCORES = read_scores(tokenizer_file("piece_bpe_32k.model"))
 LOWEST = min(SCORES.values())
 UNIGRAM = Tokenizer(models.Unigram([("<unk>", 0.0), *((f"<0x{i:02X}>", LOWEST) for i in range(256)), *SCORES.items()],
@@ -87,6 +105,19 @@ def test_main_text():
     assert len(main_text("<div>" * 3000 + "deep, deep text" + "<a title='x" * 3000)) >= 15
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="wrapper has-sidebar">', '<div class="no-sidebar">', '<form action="/">',
+                                     '<div id="main" class="layout-related">', '<div class="ad-free"><div class="comments-open">'])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_main_text_inside_a_marked_wrapper(wrapper, heading):
+    article = (f"<{heading}>Head</{heading}><p>A first paragraph, as long as any, with words and commas.</p>"
+               "<p>And a second one, which goes on, and on, for a while.</p>")
+    clutter = ('<div class="sidebar"><p>Side, bar.</p></div><div class="cookie-notice">We use cookies, as all do.</div>'
+               f'<div class="comments"><p>{"A comment, longer than the article. " * 9}</p></div>')
+    want = "Head\nA first paragraph, as long as any, with words and commas.\nAnd a second one, which goes on, and on, for a while."
+    page = f"<body><div>Site</div>{wrapper}{article}{clutter}</div></div></form><footer>End</footer></body>"
+    assert main_text(page) == want
+
+
 def test_extract_main_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (None, None, None, "x")], "page_id long, url string, html string, text string")
     got = extract_main_text(pages).collect()
