@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsheet.functions import cells as cellfn
-from labsheet.operators import ancestry, drift, lineage, recovery, reports, settings
+from labsheet.operators import ancestry, drift, lineage, loops, recovery, reports, revisions, settings
 from labsheet.operators.lookups import registry_flags, scan_registry as registry_key_pairs
 from labsheet.operators.objects import (
     build_objects as shape_objects, description_column, labelled_lines, link_parents as edges_of, registry_rows,
@@ -401,6 +401,15 @@ def outdated_objects(spark, folder) -> DataFrame:
     return drift.outdated_objects(_classified(spark, folder))
 
 
+def apply_revisions(spark, folder) -> DataFrame:
+    """New objects that revised workbooks change; the run folder gets the registry with these objects up to date."""
+    run = new_run_dir(spark, "revisions")
+    c = Classification(_landing(spark, folder, keep_rows=True))
+    revised = _written(revisions.revised_objects(c), f"{run}/revised")
+    _written(revisions.revised_registry(c, revised), f"{run}/registry_objects")
+    return revised
+
+
 def dry_run_import(spark, folder) -> DataFrame:
     """Every job as would-be created; the run folder gets these rows and their ``summary``, the registry nothing."""
     run = new_run_dir(spark, "dry-run")
@@ -409,6 +418,20 @@ def dry_run_import(spark, folder) -> DataFrame:
     return rows
 
 
+# --- objects that wait to be published ----------------------------------------
+
+def parent_cycle_check(spark, folder) -> DataFrame:
+    """Waiting objects whose parents lead back to themselves, and the smallest path of their loop."""
+    objects = read_table(spark, folder, "prepared_objects")
+    found = loops.loops(loops.links_in_run(objects))
+    return objects.select("run_id", "path").join(found, "path").select("run_id", "path", "loop_path")
+
+
+def publish_waves(spark, folder) -> DataFrame:
+    """In which wave each waiting object can be sent, parents first, or which loop blocks it."""
+    return loops.publish_waves(read_table(spark, folder, "prepared_objects"))
+
+
 def _stored(spark, folder) -> DataFrame:
     landing = _landing(spark, folder)
     return Classification(landing, replies=read_table(spark, folder, "save_replies")).stored()
