@@ -13,6 +13,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,13 +85,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as a table in the shared folder and read it back.
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared folder for tables that only the enclosed steps read; it is removed after them."""
+    path = new_run_dir(spark, label)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, label: str, within: str | None = None) -> DataFrame:
+    """Write ``df`` as a table in the shared folder, or in a ``scratch`` folder, and read it back.
 
     This cuts lineage like a checkpoint. Spark also learns the table's real
     size, so it broadcasts the table in a join only while it is small.
     """
-    path = new_run_dir(df.sparkSession, label)
+    path = f"{within}/{label}" if within else new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
