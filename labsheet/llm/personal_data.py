@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from labsheet.llm.key_filter import rows_with_keys
 from labsheet.llm.words import WORD_PATTERN
-from labsheet.session import cut_lineage, stored
+from labsheet.session import scratch, stored
 from labsheet.sources.tables import read_table
 
 # Each pattern starts where a run of its first character class starts, or where the last match ended. That finds the
@@ -183,15 +183,15 @@ def _mentions(marked: DataFrame, limits: DisclosureLimits) -> DataFrame:
     return around.select("key", "copy", "entity", F.xxhash64("before", "after").alias("context"), near.alias("near"))
 
 
-def disclosing_terms(texts: DataFrame, marked: DataFrame, limits: DisclosureLimits) -> DataFrame:
+def disclosing_terms(texts: DataFrame, marked: DataFrame, limits: DisclosureLimits, folder: str) -> DataFrame:
     """``(entity, term, disclosure)`` of all terms that disclose an identifier, counted over all texts.
 
     Only identifiers that recur can have enough evidence, so only their texts
     are paired with words. A term in too many texts can't reach the threshold,
     however often it occurs with the identifier, and leaves before the pairs
-    are made.
+    are made. Tables in between are kept in ``folder``.
     """
-    mentions = cut_lineage(_mentions(marked, limits))
+    mentions = stored(_mentions(marked, limits), "mentions", folder)
     total = texts.agg(F.count(F.lit(1)).alias("total"))
     enough = limits.min_contexts
     entities = (mentions.groupBy("entity").agg(
@@ -201,8 +201,8 @@ def disclosing_terms(texts: DataFrame, marked: DataFrame, limits: DisclosureLimi
         .where("with_entity < total"))
     # disclosure >= threshold, solved for the number of texts with the term if all texts of the identifier have it
     most = F.col("with_entity") * F.pow(F.col("total") / F.col("with_entity"), F.lit(1 - limits.threshold)) * (1 + 1e-9)
-    recurring = cut_lineage(mentions.select("key", "copy", "entity").distinct().join(
-        entities.select("entity", "with_entity", "total", most.alias("most")), "entity"))
+    recurring = stored(mentions.select("key", "copy", "entity").distinct().join(
+        entities.select("entity", "with_entity", "total", most.alias("most")), "entity"), "recurring", folder)
     rare = (_words(texts, marked).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
             .join(F.broadcast(recurring.agg(F.max("most").alias("limit"))), F.col("with_term") <= F.col("limit")))
     own = marked.join(recurring.select("key").distinct(), "key", "left_semi")
@@ -246,11 +246,13 @@ def find_personal_data(docs: DataFrame, limits: DisclosureLimits = DisclosureLim
     key = F.xxhash64("doc_id", "text")  # equal rows share a key, and with it equal spans
     own = docs.toDF(*names).withColumn("key", key)
     texts = own.select("key", F.coalesce("text", F.lit("")).alias("text"))
-    marked = stored(with_identifiers(texts).where(F.size("identifiers") > 0), "texts-with-identifiers")
-    terms = stored(disclosing_terms(texts, marked, limits).select("term").distinct(), "terms")
+    with scratch(docs.sparkSession, "personal-data") as folder:  # no copy of personal data stays behind
+        marked = stored(with_identifiers(texts).where(F.size("identifiers") > 0), "texts", folder)
+        terms = stored(disclosing_terms(texts, marked, limits, folder).select("term").distinct(), "terms", folder)
+        term_spans = stored(_term_spans(texts, marked, terms), "term-spans")
     apart = F.filter(F.coalesce("terms", F.array().cast(f"array<{SPAN}>")), lambda t: ~F.exists(
         "identifiers", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return (with_identifiers(own).join(_term_spans(texts, marked, terms), "key", "left")
+    return (with_identifiers(own).join(term_spans, "key", "left")
             .withColumn("all spans", F.array_sort(F.concat("identifiers", apart)))
             .select(*names, "all spans").toDF(*docs.columns, "spans"))
 

@@ -19,6 +19,7 @@ from labsheet.llm.page_text import extract_main_text, main_text
 from labsheet.llm.personal_data import DisclosureLimits, find_personal_data, generalise_personal_data
 from labsheet.llm.repetition import RepetitionLimits, keep_good_documents, measure, quality_measures
 from labsheet.llm.token_counts import PieceCounter, count_tokens, read_scores
+from labsheet.session import shared_dir
 from rows import SCHEMA, corpus, frame
 
 
@@ -268,3 +269,13 @@ def test_mixed_corpus_repeats_documents(spark):
     mixed = mixed_corpus(frame(spark, rows))
     assert mixed.columns == frame(spark, rows).columns and 130 <= mixed.count() <= 140
     assert mixed_corpus(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_no_personal_data_stays_behind(spark):
+    """A made-up address is looked for in everything under the shared folder."""
+    rows = [(i, f"letter {i} of Quillfeather to nobody@secret{i % 2}.example and on", "", "", 0, "", "") for i in range(12)]
+    assert find_personal_data(frame(spark, rows)).count() == 12
+    shared = shared_dir(spark).removeprefix("file:")
+    tables = {folder for folder, _, files in os.walk(shared) for f in files if f.endswith(".parquet")}
+    for folder in tables:
+        assert not any("secret1.example" in str(r) for r in spark.read.parquet(folder).collect()), folder
