@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsheet.functions import cells as cellfn
-from labsheet.operators import ancestry, drift, lineage, loops, recovery, reports, revisions, settings
+from labsheet.operators import ancestry, drift, history, lineage, loops, recovery, reports, revisions, settings
 from labsheet.operators.lookups import registry_flags, scan_registry as registry_key_pairs
 from labsheet.operators.objects import (
     build_objects as shape_objects, description_column, labelled_lines, link_parents as edges_of, registry_rows,
@@ -193,6 +193,16 @@ def codes_across_workbooks(spark, folder) -> DataFrame:
     return lineage.codes_across_workbooks(_landing(spark, folder))
 
 
+def job_history(spark, folder) -> DataFrame:
+    """Every version of each job's content across all workbooks, when it applied and what changed."""
+    return history.job_history(_landing(spark, folder, keep_rows=True))
+
+
+def unusual_settings(spark, folder) -> DataFrame:
+    """Numeric settings far outside the usual range of their field."""
+    return settings.unusual_settings(_landing(spark, folder))
+
+
 # --- registry lookups --------------------------------------------------------
 
 def scan_registry(spark, folder) -> DataFrame:
@@ -437,12 +447,9 @@ def _stored(spark, folder) -> DataFrame:
     return Classification(landing, replies=read_table(spark, folder, "save_replies")).stored()
 
 
-def publish_outcomes(spark, folder) -> DataFrame:
-    """Final outcome of every job once the registry service has answered all saves; the run folder gets a summary."""
-    run = new_run_dir(spark, "publish")
-    rows = _written(_stored(spark, folder), f"{run}/outcomes")
-    _written(publish.summary_by_collection(rows), f"{run}/summary")
-    return rows.drop("collection")
+def outcomes_by_replies(spark, folder) -> DataFrame:
+    """Final outcome of every job as the registry service's known replies decide it; nothing is sent."""
+    return _stored(spark, folder).drop("collection")
 
 
 def import_jobs_publish_summary(spark, folder) -> DataFrame:
