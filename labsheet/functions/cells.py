@@ -72,6 +72,9 @@ def render_number(c) -> Column:
     # Some Java versions print 17 digits where 16 read back to the same number.
     shorter = F.format_string("%.15e", number)
     s = F.when((F.length(s) >= 18) & (shorter.try_cast("double") == number), F.upper(shorter)).otherwise(s)
+    # Java always prints two digits, where one is enough for the very smallest numbers.
+    single = F.format_string("%.0e", number)
+    s = F.when((F.abs(number) < 1e-321) & (single.try_cast("double") == number) & (number != 0), F.upper(single)).otherwise(s)
     # Exponent form d.dddE[-]x: unsigned digits without the point and trailing zeros.
     body = F.when(s.startswith("-"), F.substring(s, 2, 64)).otherwise(s)
     digits = F.rtrim(F.replace(F.substring_index(body, "E", 1), F.lit("."), F.lit("")), F.lit("0"))

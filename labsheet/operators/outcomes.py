@@ -8,10 +8,10 @@ object, which later jobs may then name as a parent. Here:
 1. ``registry_flags`` looks every code and parent id up in the registry.
 2. Parent ids still unknown may name an object created earlier in the same
    run. Only probes whose id equals some candidate's code (same target) or
-   path can ever resolve; that set is usually tiny. It is solved by a
-   fixpoint in which the creating position of each key can only move
-   earlier, so each round can only resolve more probes; rounds stop when
-   the resolved count is stable. Every round is checkpointed.
+   path can ever resolve; that set is usually tiny. It is solved in rounds.
+   A round looks only at the jobs that the last one made valid and at the
+   probes that name them. Its result is stored; the first round that
+   resolves nothing is the last.
 3. The creating job of a (target, code) is the first job, in order, whose
    parents are valid: a grouped ``min`` over positions (partial aggregation
    makes a hot code cheap), joined back to the jobs.
@@ -24,6 +24,7 @@ judged afresh. A job that gets ``no_id`` fails too, but its object exists.
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from labsheet.functions.objects import object_path
 from labsheet.operators.lookups import parent_issue, registry_flags
 from labsheet.operators.records import Landing
-from labsheet.session import cut_lineage
+from labsheet.session import cut_lineage, new_run_dir, stored
 from labsheet.spec import PARENT_ROLES
 
 NARROW = (
@@ -132,57 +133,44 @@ class Classification:
             "p.file_id", "p.sheet_row", "p.pos", "p.role",
             F.col("k.collection").alias("kcoll"), F.col("k.code").alias("kcode"),
         )
-        m = cut_lineage(m)
         spark = flags.sparkSession
+        folder = new_run_dir(spark, "resolved")
+        m = stored(m, "matches", folder)
         empty = spark.createDataFrame([], "file_id bigint, sheet_row bigint, role string")
-        if m.limit(1).count() == 0:
+        if m.isEmpty():
             return empty
-        keys = m.select("kcoll", "kcode").distinct()
-        on_key = [F.col("collection") == F.col("kcoll"), F.col("code") == F.col("kcode")]
-        base = cut_lineage(
-            storing.where(F.col("registry_issue").isNull())
-            .join(keys, on_key, "left_semi")
-            .select("collection", "code", "pos")
-        )
-        affected = cut_lineage(
-            storing.join(m.select("file_id", "sheet_row").distinct(), ["file_id", "sheet_row"], "left_semi")
-            .select("file_id", "sheet_row", "pos", "collection", "code", "resin_state", "substrate_state")
+        keys = m.select(F.col("kcoll").alias("collection"), F.col("kcode").alias("code")).distinct()
+        named = stored(storing.join(keys, ["collection", "code"], "left_semi").select(
+            "file_id", "sheet_row", "pos", "collection", "code", "resin_state", "substrate_state", "registry_issue"),
+            "named", folder)
+        valid, resolved = named.where(F.col("registry_issue").isNull()), empty
+        for turn in count():
+            creators = valid.groupBy(F.col("collection").alias("kcoll"), F.col("code").alias("kcode")).agg(
+                F.min("pos").alias("created_pos"))
+            found = m.join(creators, ["kcoll", "kcode"]).where(F.col("created_pos") < F.col("pos")).select(
+                "file_id", "sheet_row", "role").distinct()
+            new = stored(found.join(resolved, ["file_id", "sheet_row", "role"], "left_anti"), f"roles/turn={turn}", folder)
+            if new.isEmpty():
+                return resolved
+            resolved = spark.read.schema(empty.schema).parquet(f"{folder}/roles").drop("turn")
+            touched = named.join(new, ["file_id", "sheet_row"], "left_semi")
+            roles = resolved.join(new.select("file_id", "sheet_row").distinct(), ["file_id", "sheet_row"], "left_semi")
+            valid = self._with_resolved(touched, roles).where(F.col("issue").isNull())
+
+    @staticmethod
+    def _with_resolved(jobs: DataFrame, resolved: DataFrame) -> DataFrame:
+        """``jobs`` with their first parent ``issue`` once the ``resolved`` roles count as found."""
+        found = resolved.groupBy("file_id", "sheet_row").agg(
+            F.bool_or(F.col("role") == "resin").alias("resin_resolved"),
+            F.bool_or(F.col("role") == "substrate").alias("substrate_resolved"),
         )
-        resolved, n_prev = empty, 0
-        while True:  # every round but the last resolves at least one more probe
-            piv = resolved.groupBy("file_id", "sheet_row").agg(
-                F.bool_or(F.col("role") == "resin").alias("rr"),
-                F.bool_or(F.col("role") == "substrate").alias("sr"),
-            )
-            valid = (
-                affected.join(piv, ["file_id", "sheet_row"], "left")
-                .where(parent_issue(F.col("rr"), F.col("sr")).isNull())
-                .join(keys, on_key, "left_semi")
-                .select("collection", "code", "pos")
-            )
-            winners = base.unionByName(valid).groupBy("collection", "code").agg(F.min("pos").alias("wpos"))
-            newly = (
-                m.join(winners, on_key)
-                .where(F.col("wpos") < F.col("pos"))
-                .select("file_id", "sheet_row", "role")
-                .distinct()
-            )
-            newly = cut_lineage(newly)
-            n = newly.count()
-            if n == n_prev:
-                break
-            resolved, n_prev = newly, n
-        return resolved
+        return jobs.join(found, ["file_id", "sheet_row"], "left").withColumn(
+            "issue", parent_issue(F.col("resin_resolved"), F.col("substrate_resolved")))
 
     @cached_property
     def judged(self) -> DataFrame:
         """Flags plus the final parent ``issue`` (same-run objects counted)."""
-        piv = self.resolved.groupBy("file_id", "sheet_row").agg(
-            F.bool_or(F.col("role") == "resin").alias("resin_resolved"),
-            F.bool_or(F.col("role") == "substrate").alias("substrate_resolved"),
-        )
-        j = self.flags.join(piv, ["file_id", "sheet_row"], "left")
-        return j.withColumn("issue", parent_issue(F.col("resin_resolved"), F.col("substrate_resolved")))
+        return self._with_resolved(self.flags, self.resolved)
 
     @cached_property
     def winners(self) -> DataFrame:

@@ -58,7 +58,8 @@ def test_cleaning_matches_model(spark):
 
 
 def test_numbers_are_shortest_and_equal_numbers_equal(spark):
-    numbers = [0.0, -0.0, 2e23, -2e23, 0.1 + 0.2, 1e22, 1e-7, 123456789012345.6, 1.2345678901234567, 3.0, -1.5, 1e300]
+    numbers = [0.0, -0.0, 2e23, -2e23, 0.1 + 0.2, 1e22, 1e-7, 123456789012345.6, 1.2345678901234567, 3.0, -1.5, 1e300,
+               5e-324, -5e-324, 1e-323, 1.5e-323, 4e-323, 1e-322, 1e-321, 2.2250738585072014e-308]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i int, x double")
     got = {r.i: r.t for r in df.select("i", render_number("x").alias("t")).collect()}
     assert got == {i: fmt_number(x) for i, x in enumerate(numbers)}
