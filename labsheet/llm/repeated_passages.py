@@ -34,7 +34,8 @@ from labsheet.llm.words import covered, segment_hashes, window_hashes, word_hash
 from labsheet.session import cut_lineage
 from labsheet.sources.tables import read_table
 
-SEGMENT = "anchor long, segment long, doc_id long, first int, windows int"
+ROW = ["doc_id", "text_key"]  # rows can share an id, so positions belong to an id and its text
+SEGMENT = "anchor long, segment long, doc_id long, text_key long, first int, windows int"
 
 
 @dataclass(frozen=True)
@@ -75,29 +76,33 @@ def text_segments(text: str | None, rules: PassageRules) -> tuple[np.ndarray, ..
     return anchors[first].view(np.int64), digests.view(np.int64), first, windows
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+
+
 def all_segments(docs: DataFrame, rules: PassageRules) -> DataFrame:
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
+        for doc_id, text_key, text in rows:
             for anchor, segment, first, windows in zip(*(a.tolist() for a in text_segments(text, rules))):
-                yield anchor, segment, doc_id, first, windows
+                yield anchor, segment, doc_id, text_key, first, windows
 
     return map_rows(docs, work, SEGMENT)
 
 
 def _single_windows(texts: DataFrame, large: DataFrame, rules: PassageRules) -> DataFrame:
     """The segments ``large`` cut into segments of one window each."""
-    by_doc = large.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("segments"))
+    by_doc = large.groupBy(*ROW).agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("segments"))
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, segments in rows:
+        for doc_id, text_key, text, segments in rows:
             words = word_hashes(_bytes(text))
             for s in segments:
                 first = np.arange(s["first"], s["first"] + s["windows"])
                 digests = segment_hashes(words, first, first + rules.window).view(np.int64)
                 for at, digest in zip(first.tolist(), digests.tolist()):
-                    yield s["anchor"], digest, doc_id, at, 1
+                    yield s["anchor"], digest, doc_id, text_key, at, 1
 
-    return map_rows(texts.join(by_doc, "doc_id").select("doc_id", "text", "segments"), work, SEGMENT)
+    return map_rows(texts.join(by_doc, ROW).select(*ROW, "text", "segments"), work, SEGMENT)
 
 
 def earliest_documents(texts: list[bytes], owners: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
@@ -125,8 +130,8 @@ def earliest_documents(texts: list[bytes], owners: np.ndarray, windows: np.ndarr
 
 def search_shards(texts: DataFrame, segments: DataFrame, rules: PassageRules) -> DataFrame:
     """``(anchor, segment, earliest)``: for each window of each distinct segment, the smallest document that has it."""
-    distinct = segments.groupBy("anchor", "segment", "alone").agg(F.min(F.struct("doc_id", "first", "windows")).alias("s"))
-    by_doc = distinct.groupBy("s.doc_id").agg(
+    distinct = segments.groupBy("anchor", "segment", "alone").agg(F.min(F.struct(*ROW, "first", "windows")).alias("s"))
+    by_doc = distinct.groupBy("s.doc_id", "s.text_key").agg(
         F.collect_list(F.struct("anchor", "segment", "alone", "s.first", "s.windows")).alias("segments"))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -137,7 +142,7 @@ def search_shards(texts: DataFrame, segments: DataFrame, rules: PassageRules) ->
                 yield s["anchor"], s["segment"], doc_id, s["windows"], part, s["alone"]
 
     # A left join, so that the documents are shuffled as they are for the last step, and only once for both.
-    pieces = map_rows(texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "segments"), cut,
+    pieces = map_rows(texts.join(by_doc, ROW, "left").select("doc_id", "text", "segments"), cut,
                       "anchor long, segment long, owner long, windows int, words binary, alone boolean",
                       lambda row: len(row[4]))
     # Windows that were cut apart are each alone with their text, so any shard can take them.
@@ -169,8 +174,8 @@ def search_shards(texts: DataFrame, segments: DataFrame, rules: PassageRules) ->
 
 
 def repeated_starts(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """``(doc_id, marks)``: where windows start that also stand in a document with a smaller id."""
-    texts = docs.select("doc_id", "text")
+    """``(doc_id, text_key, marks)``: where windows start that also stand in a document with a smaller id."""
+    texts = _keyed(docs)
     segments = cut_lineage(all_segments(texts.where("doc_id is not null"), rules))
     shared = segments.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
@@ -184,19 +189,18 @@ def repeated_starts(docs: DataFrame, rules: PassageRules) -> DataFrame:
         kept = cut_lineage(kept.where("not alone").unionByName(single))
     earlier = F.transform("earliest", lambda e: e < F.col("doc_id"))
     return (kept.join(search_shards(texts, kept, rules), ["anchor", "segment"])
-            .select("doc_id", "first", earlier.alias("earlier")).where(F.exists("earlier", lambda e: e))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("first", "earlier")).alias("marks")))
+            .select(*ROW, "first", earlier.alias("earlier")).where(F.exists("earlier", lambda e: e))
+            .groupBy(*ROW).agg(F.collect_list(F.struct("first", "earlier")).alias("marks")))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept_text)`` for every document; kept words are joined by one space.
 
     A null or empty text has no words. Texts shorter than a window stay whole. A document without an id has no place in
-    the order, so it stays whole and takes nothing from others. Rows that repeat an id are each cut, but never because
-    of each other. Other columns are ignored.
+    the order, so it stays whole and takes nothing from others. Rows that repeat an id are each cut by their own text,
+    but never because of each other. Other columns are ignored.
     """
-    marked = docs.select("doc_id", "text").join(
-        repeated_starts(docs, rules).withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left")
+    marked = _keyed(docs).join(repeated_starts(docs, rules), ROW, "left")
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, marks in rows:

@@ -74,6 +74,16 @@ def test_repeated_passages_of_odd_tables(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (1, 0), (1, 0), (2, 60)]
 
 
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(index_words=60)])
+def test_rows_that_share_an_id_are_cut_by_their_own_text(spark, rules):
+    notice, own, other = (" ".join(f"{name}{i}" for i in range(130)) for name in ("notice", "own", "other"))
+    texts = [(1, notice), (2, f"{own} {notice}"), (2, f"{notice} {other}"), (2, f"{other} {own}"), (3, other), (3, own)]
+    got = remove_repeated_passages(frame(spark, [(i, t, "", "", 0, "", "") for i, t in texts]), rules).collect()
+    want = [(1, 130, 0, notice), (2, 260, 130, other), (2, 260, 130, own), (2, 260, 0, f"{other} {own}"),
+            (3, 130, 130, ""), (3, 130, 130, "")]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_index_counts_every_pattern():
     rng = np.random.default_rng(5)
     symbols = rng.integers(1, 5, 400)
