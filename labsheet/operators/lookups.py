@@ -2,13 +2,16 @@
 
 An identifier exists when it equals an object's permId or path in any
 collection, or its code in the job's target collection. The registry is
-unpivoted once into identifier keys ``(id, kind, collection)``, then folded to
-one row per id (``keys_by_id``) carrying whether it is a permId, a path, and
-the set of collections where it is a code. Each lookup is then a single
-equi-join on the id followed by ``array_contains`` on the target, which
-avoids the nested-loop plan an ``OR`` join condition would produce. Folding
-bounds the build side to one row per id, so a hot id on the job side is a
-plain skewed partition that AQE's skew-join split handles.
+unpivoted into identifier keys ``(id, kind, collection)``. Only keys that some
+job names are kept, so a registry of any size is read once and never shuffled
+as a whole, however small the import. They are folded to one row per id
+(``keys_by_id``) carrying whether it is a permId, a path, and the set of
+collections where it is a code. Each lookup is then a single equi-join on the
+id followed by ``array_contains`` on the target, which avoids the nested-loop
+plan an ``OR`` join condition would produce. The folded keys are stored, so
+Spark knows their size: mostly a few materials that many jobs share, which it
+broadcasts, and the wide job rows stay where they are. A hot id on the job
+side is otherwise a plain skewed partition that AQE's skew-join split handles.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsheet.functions.cells import is_empty
+from labsheet.session import stored
+
+LOOKED_UP = (("code", "code"), ("resin_id", "resin"), ("substrate_id", "substrate"))  # column, prefix of its flags
 
 
 def _null_str():
@@ -34,7 +40,7 @@ def registry_keys(registry: DataFrame) -> DataFrame:
             )
         ).alias("k")
     ).select("k.*")
-    return keys.where(F.col("id").isNotNull()).distinct()
+    return keys.where(F.col("id").isNotNull())
 
 
 def scan_registry(registry: DataFrame) -> DataFrame:
@@ -42,9 +48,9 @@ def scan_registry(registry: DataFrame) -> DataFrame:
     return registry_keys(registry).select("id", "collection").distinct()
 
 
-def keys_by_id(registry: DataFrame) -> DataFrame:
-    """One row per identifier: ``is_perm_id``, ``is_path`` and ``scopes`` (collections where it is a code)."""
-    return registry_keys(registry).groupBy("id").agg(
+def keys_by_id(registry: DataFrame, named: DataFrame) -> DataFrame:
+    """One row per identifier in ``named``: ``is_perm_id``, ``is_path`` and ``scopes`` (collections where it is a code)."""
+    return registry_keys(registry).join(named, "id", "left_semi").groupBy("id").agg(
         F.bool_or(F.col("kind") == "perm_id").alias("is_perm_id"),
         F.bool_or(F.col("kind") == "path").alias("is_path"),
         F.collect_set(F.when(F.col("kind") == "code", F.col("collection"))).alias("scopes"),
@@ -87,9 +93,10 @@ def parent_state(value: str, exists: str) -> F.Column:
 
 def registry_flags(jobs: DataFrame, registry: DataFrame) -> DataFrame:
     """Look up code, resin id and substrate id of each job; add parent states and the registry-only issue."""
-    keys = keys_by_id(registry)
-    out = jobs
-    for value, prefix in (("code", "code"), ("resin_id", "resin"), ("substrate_id", "substrate")):
+    out = stored(jobs, "looked-up-jobs")
+    named = out.select(F.explode(F.array(*[value for value, _ in LOOKED_UP])).alias("id")).distinct()
+    keys = stored(keys_by_id(registry, named), "named-keys")
+    for value, prefix in LOOKED_UP:
         out = with_lookup(out, keys, value, prefix)
     out = out.withColumn("resin_state", parent_state("resin_id", "resin_exists"))
     out = out.withColumn("substrate_state", parent_state("substrate_id", "substrate_exists"))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from labsheet.functions.objects import object_path
 from labsheet.operators.lookups import parent_issue, registry_flags
 from labsheet.operators.records import Landing
-from labsheet.session import cut_lineage, new_run_dir, stored
+from labsheet.session import stored, temporary_dir
 from labsheet.spec import PARENT_ROLES
 
 NARROW = (
@@ -102,14 +102,14 @@ class Classification:
 
     @cached_property
     def flags(self) -> DataFrame:
-        """Narrow jobs with registry lookups, parent states and position (checkpointed: reused many times)."""
+        """Narrow jobs with registry lookups, parent states and position (stored: reused many times)."""
         narrow = self.landing.jobs.select(*NARROW).withColumn("pos", position())
         if self.replies is None:
             narrow = narrow.withColumn("reply", F.lit(None).cast("string"))
         else:
             replies = self.replies.groupBy("source_file", "sheet_row").agg(F.max("reply").alias("reply"))
             narrow = narrow.join(replies, ["source_file", "sheet_row"], "left")
-        return cut_lineage(registry_flags(narrow, self.registry))
+        return stored(registry_flags(narrow, self.registry), "flags")
 
     def probes(self, jobs: DataFrame) -> DataFrame:
         """Parent ids of ``jobs`` that are not empty and not in the registry, one row per job and role."""
@@ -134,7 +134,7 @@ class Classification:
             F.col("k.collection").alias("kcoll"), F.col("k.code").alias("kcode"),
         )
         spark = flags.sparkSession
-        folder = new_run_dir(spark, "resolved")
+        folder = temporary_dir(spark, "resolved")
         m = stored(m, "matches", folder)
         empty = spark.createDataFrame([], "file_id bigint, sheet_row bigint, role string")
         if m.isEmpty():

@@ -85,6 +85,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def temporary_dir(spark: SparkSession, label: str) -> str:
+    """A new folder under the shared folder for tables that results may read at any time.
+
+    It is removed when the application ends; one that is killed leaves it behind.
+    """
+    path = new_run_dir(spark, label)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder under the shared folder for tables that only the enclosed steps read; it is removed after them."""
@@ -97,12 +110,12 @@ def scratch(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def stored(df: DataFrame, label: str, within: str | None = None) -> DataFrame:
-    """Write ``df`` as a table in the shared folder, or in a ``scratch`` folder, and read it back.
+    """Write ``df`` as a table in a temporary folder of its own, or in the one given, and read it back.
 
     This cuts lineage like a checkpoint. Spark also learns the table's real
     size, so it broadcasts the table in a join only while it is small.
     """
-    path = f"{within}/{label}" if within else new_run_dir(df.sparkSession, label)
+    path = f"{within or temporary_dir(df.sparkSession, label)}/{label}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
