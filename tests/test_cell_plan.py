@@ -1,6 +1,12 @@
-"""The cells move at most once on their way to job rows, also when no table is small enough to broadcast."""
+"""How Spark runs the way from cells to objects: the cells move at most once, and the JVM can compile the code."""
 
+import re
+
+import pytest
+
+from labsheet.operators.objects import build_objects, description_column, labelled_lines
 from labsheet.operators.records import Landing
+from labsheet.operators.reports import empty_value_profile
 from labsheet.sources.tables import load_tables
 from landed import data_dir
 
@@ -21,3 +27,28 @@ def test_cells_are_shuffled_once_without_broadcasts(spark):
     assert plan.count("Exchange hashpartitioning(file_id") == 3, plan
     assert "Exchange hashpartitioning(file_id#" in plan and "sheet_row" not in "".join(
         line for line in plan.splitlines() if "Exchange" in line)
+
+
+STEPS = {
+    "render": lambda landing: landing.cells,
+    "rows": lambda landing: landing.rows,
+    "objects": lambda landing: build_objects(landing.jobs.withColumn("description", description_column(landing.spec))),
+    "lines": lambda landing: labelled_lines(landing.jobs, landing.spec),
+    "profile": empty_value_profile,
+}
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_generated_code_is_small_enough_to_compile(spark, capsys, step):
+    """The JVM interprets methods above 8000 bytes for good, which takes many times as long for every row."""
+    landing = Landing(load_tables(spark, data_dir("sf0.001")))
+    landing.header_check
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        capsys.readouterr()
+        STEPS[step](landing).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
