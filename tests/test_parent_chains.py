@@ -3,6 +3,7 @@
 import datetime
 from types import SimpleNamespace
 
+from labsheet.operators.ancestry import ancestors
 from labsheet.operators.outcomes import NARROW, Classification
 
 REGISTRY = "perm_id string, path string, code string, collection string"
@@ -24,3 +25,23 @@ def test_chain_of_same_run_parents(spark):
     c = Classification(SimpleNamespace(jobs=jobs), registry)
     got = [r.reason for r in c.outcomes.orderBy("sheet_row").collect()]
     assert got == ["ok"] * 10 + ["resin_not_found", "ok", "resin_not_found", "ok", "ok", "duplicate_in_run"]
+
+
+def test_ancestors_of_a_chain_and_a_loop_leave_no_checkpoints(spark):
+    """Parents by permId, path and code; the tables of the rounds are removed with the run, as checkpoints are not."""
+    rows = [("a", "/c/A", "A", "/c", "RESIN", None), ("b", "/c/B", "B", "/c", "STEP", ["a", None]),
+            ("c", "/c/C", "C", "/c", "STEP", ["/c/B", "a"]), ("d", "/c/D", "D", "/c", "STEP", ["C", "nothing"]),
+            ("x", "/e/X", "X", "/e", "STEP", ["Y"]), ("y", "/e/Y", "Y", "/e", "STEP", ["x", "A"])]
+    registry = spark.createDataFrame(
+        rows, "perm_id string, path string, code string, collection string, object_type string, parents array<string>")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def checkpoints():
+        return {f.getPath().getName() for f in files.listStatus(folder) if f.getPath().getName().startswith("rdd-")}
+
+    before = checkpoints()
+    got = sorted((r.perm_id, r.ancestor_id, r.steps) for r in ancestors(registry).collect())
+    assert got == [("b", "a", 1), ("c", "a", 1), ("c", "b", 1), ("d", "a", 2), ("d", "b", 2), ("d", "c", 1),
+                   ("x", "x", 2), ("x", "y", 1), ("y", "x", 1), ("y", "y", 2)]
+    assert checkpoints() == before
