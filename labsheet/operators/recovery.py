@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsheet.functions.cells import strip_ws
-from labsheet.operators.records import WORKBOOK_COLS, Landing, clean_cells, data_rows, row_kind
+from labsheet.operators.records import WORKBOOK_COLS, Landing, clean_cells, data_rows, in_blocks, row_kind
 from labsheet.operators.reports import nfkc
 from labsheet.session import stored
 
@@ -48,5 +48,6 @@ def header_readings(landing: Landing, recovered: DataFrame) -> DataFrame:
 def recovered_jobs(landing: Landing, recovered: DataFrame) -> DataFrame:
     """The clean jobs of recovered workbooks."""
     columns = F.struct(*[F.col("read")[f.field]["col_idx"].alias(f.field) for f in landing.spec.fields])
-    rows = data_rows(clean_cells(landing.cells), recovered.select(*WORKBOOK_COLS, columns.alias("columns")))
+    blocks = in_blocks(recovered.select(*WORKBOOK_COLS, columns.alias("columns")), landing.cells)
+    rows = data_rows(clean_cells(landing.cells), blocks)
     return rows.where(row_kind() == "job")

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from labsheet.operators.objects import build_objects, description_column, labelled_lines
-from labsheet.operators.records import Landing
+from labsheet.operators.records import Landing, data_rows, in_blocks
 from labsheet.operators.reports import empty_value_profile
 from labsheet.sources.tables import load_tables
+from labsheet.spec import JOB_FIELDS
 from landed import data_dir
 
 
@@ -29,6 +31,25 @@ def test_cells_are_shuffled_once_without_broadcasts(spark):
         line for line in plan.splitlines() if "Exchange" in line)
 
 
+def test_one_large_workbook_is_read_by_many_tasks(spark):
+    cells = spark.range(3, 40_003).selectExpr("1L file_id", "id sheet_row", "1 col_idx", "cast(id as string) text")
+    columns = ", ".join(f"'{f}', {1 if f == 'code' else 'cast(null as int)'}" for f in JOB_FIELDS)
+    books = spark.sql(f"select 1L file_id, named_struct({columns}) columns")
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for n, v in zip(names, ("-1", "false")):
+            spark.conf.set(n, v)
+        rows = data_rows(cells, in_blocks(books, cells))
+        tasks = rows.groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count("*").alias("rows"), F.count_if(F.col("code") == F.col("sheet_row").cast("string")).alias("right")).collect()
+    finally:
+        for n, v in before.items():
+            spark.conf.set(n, v)
+    assert sum(t["rows"] for t in tasks) == sum(t["right"] for t in tasks) == 40_000
+    assert max(t["rows"] for t in tasks) < 30_000
+
+
 STEPS = {
     "render": lambda landing: landing.cells,
     "rows": lambda landing: landing.rows,
