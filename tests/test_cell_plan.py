@@ -2,9 +2,11 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from labsheet.functions import field_texts
 from labsheet.operators.objects import build_objects, description_column, labelled_lines
 from labsheet.operators.records import Landing, data_rows, in_blocks
 from labsheet.operators.reports import empty_value_profile
@@ -50,6 +52,28 @@ def test_one_large_workbook_is_read_by_many_tasks(spark):
     assert max(t["rows"] for t in tasks) < 30_000
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_no_array_of_cells_is_built_for_a_row(spark):
+    assert "collect_list" not in _plan(Landing(load_tables(spark, data_dir("sf0.001"))).rows)
+
+
+def test_fields_are_picked_from_blocks_that_span_batches(monkeypatch):
+    monkeypatch.setattr(field_texts, "CELLS_AT_ONCE", 3)
+    names = ["file_id", "block", "sheet_row", "col_idx", "text"]
+    # Made-up cells of two workbooks: "a" is in column 2 of the first and column 1 of the second, "b" only in the second.
+    cells = [(1, 0, 3, 2, "x"), (1, 0, -1, 2, None), (1, 0, -2, -1, None), (1, 0, 4, 1, "other"), (1, 0, 3, 2, "x"),
+             (2, 0, 3, 1, "y"), (2, 0, 3, 4, "z"), (2, 0, -2, 4, None), (2, 0, -1, 1, None), (3, 0, 3, 1, "no place")]
+    for size in (1, 2, 4, 10):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(names, c)) for c in cells[i:i + size]], pa.schema(
+            [("file_id", pa.int64()), ("block", pa.int64()), ("sheet_row", pa.int64()), ("col_idx", pa.int32()),
+             ("text", pa.string())])) for i in range(0, len(cells), size)]
+        rows = [r for b in field_texts.field_texts(("a", "b"))(iter(batches)) for r in b.to_pylist()]
+        assert [tuple(r.values()) for r in rows] == [(1, 0, 3, "x", None), (1, 0, 4, None, None), (2, 0, 3, "y", "z")]
+
+
 STEPS = {
     "render": lambda landing: landing.cells,
     "rows": lambda landing: landing.rows,
