@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from labsheet.operators import lookups
 from labsheet.operators.records import Landing
 from labsheet.plans import importer
+from labsheet.session import stored
 from labsheet.sources.tables import load_tables
 
 
@@ -34,3 +36,18 @@ def test_a_stopped_import_leaves_nothing_behind(spark, small_dir, tmp_path, monk
     edges = runs.table("edges", "child_path string, ordinal int, parent_id string")
     assert edges.groupBy("child_path", "ordinal").count().where(F.col("count") > 1).count() == 0
     assert {r[0] for r in edges.select("child_path").collect()} == {r[0] for r in result.objects.select("path").collect()}
+
+
+def test_an_import_stores_each_of_its_tables_once(spark, small_dir, tmp_path, monkeypatch):
+    """Tables that a run writes anyway, and job rows that are kept, are read back instead of being stored again."""
+    labels = []
+
+    def noted(df, label, *args):
+        labels.append(label)
+        return stored(df, label, *args)
+
+    for module in (importer, lookups):
+        monkeypatch.setattr(module, "stored", noted)
+    landing = Landing(load_tables(spark, small_dir), keep_rows=True)
+    importer.run_import(landing, importer.RegistryRuns(landing.tables.registry_objects, str(tmp_path)))
+    assert sorted(labels) == ["named-keys", "outcomes"]
