@@ -60,6 +60,12 @@ def test_no_array_of_cells_is_built_for_a_row(spark):
     assert "collect_list" not in _plan(Landing(load_tables(spark, data_dir("sf0.001"))).rows)
 
 
+def test_descriptions_are_written_after_the_join_that_selects_jobs(spark):
+    landing = Landing(load_tables(spark, data_dir("sf0.001")), keep_rows=True)
+    plan = _plan(landing.described(landing.jobs.select("file_id", "sheet_row").limit(5)))
+    assert plan.index("concat_ws") < plan.index("Join"), plan
+
+
 def test_fields_are_picked_from_blocks_that_span_batches(monkeypatch):
     monkeypatch.setattr(field_texts, "CELLS_AT_ONCE", 3)
     names = ["file_id", "block", "sheet_row", "col_idx", "text"]
