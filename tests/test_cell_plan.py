@@ -66,6 +66,11 @@ def test_descriptions_are_written_after_the_join_that_selects_jobs(spark):
     assert plan.index("concat_ws") < plan.index("Join"), plan
 
 
+def test_profile_cleans_cells_before_they_move(spark):
+    plan = _plan(empty_value_profile(Landing(load_tables(spark, data_dir("sf0.001")))))
+    assert plan.index("RepartitionByExpression") < plan.index("lower("), plan
+
+
 def test_fields_are_picked_from_blocks_that_span_batches(monkeypatch):
     monkeypatch.setattr(field_texts, "CELLS_AT_ONCE", 3)
     names = ["file_id", "block", "sheet_row", "col_idx", "text"]
