@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labsheet.operators.records import Landing
+from labsheet.session import stored
 from labsheet.spec import JOB_FIELDS
 
 
@@ -13,12 +14,15 @@ def job_history(landing: Landing) -> DataFrame:
     """One row per version of a job, with its time of validity and the fields that it ``changed``.
 
     A workbook counts by the time of its last edit, not of its arrival, so a late one takes its place in the past.
-    Only the first job with a code counts in each workbook. These are found by a grouped minimum, so a code that a
-    shared log repeats on many rows costs one row of the history.
+    Only the first job with a code counts in each workbook, so a code that a shared log repeats on many rows costs one
+    row of the history. Few codes are repeated in their workbook. Only these are stored and joined with the jobs.
     """
-    first = landing.jobs.groupBy("file_id", "collection", "code").agg(F.min("sheet_row").alias("sheet_row"))
+    key = ["file_id", "collection", "code"]
+    repeated = stored(landing.jobs.groupBy(*key).agg(
+        F.min("sheet_row").alias("first_row"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated").alias("r")
     edited = landing.tables.workbook_files.select("file_id", "modified_at")
-    jobs = landing.jobs.join(first, ["file_id", "sheet_row"], "left_semi").join(edited, "file_id")
+    is_later = [F.col(f"j.{c}") == F.col(f"r.{c}") for c in key] + [F.col("j.sheet_row") > F.col("r.first_row")]
+    jobs = landing.jobs.alias("j").join(repeated, is_later, "left_anti").join(edited, "file_id")
 
     order = Window.partitionBy("collection", "code").orderBy("modified_at", "source_file")
     before = F.lag(F.struct(*JOB_FIELDS)).over(order)

@@ -7,3 +7,9 @@ from landed import data_dir
 def test_edits_are_compared_on_the_rows_in_question(spark):
     edits = catalog.ignored_revision_edits(spark, data_dir("sf0.001"))
     assert edits.count() and all("/compared/" in f for f in edits.inputFiles())
+
+
+def test_history_joins_jobs_only_with_repeated_codes(spark):
+    history = catalog.job_history(spark, data_dir("sf0.001"))
+    assert any("/repeated/" in f for f in history.inputFiles())
+    assert "LeftSemi" not in history._jdf.queryExecution().optimizedPlan().toString()
