@@ -29,7 +29,7 @@ def test_parents_are_looked_up_apart_from_codes(spark):
     flags = registry_flags(jobs, registry)
 
     def keys(use):
-        return {r["id"] for r in spark.read.parquet(*[f for f in flags.inputFiles() if f"/{use}-keys/" in f]).collect()}
+        return {r["id"] for r in spark.read.parquet(*[f for f in flags.inputFiles() if f"/use={use}/" in f]).collect()}
 
     assert (keys("resin"), keys("substrate"), len(keys("code"))) == ({"id-0"}, {"J7"}, 49)
     found = flags.groupBy("code_by_code", "resin_perm_id", "substrate_by_code").count().collect()
